@@ -36,7 +36,7 @@ user_churn AS (
 """
 
 _PAGE_COUNTS_SQL = ",\n    ".join(
-    f"CAST(count_if(page = '{p}') AS BIGINT) AS {c}"
+    f"CAST(count(*) FILTER (WHERE page = '{p}') AS BIGINT) AS {c}"
     for p, c in zip(features.FEATURE_PAGES, features.check_page_columns(features.FEATURE_PAGES))
 )
 
@@ -95,10 +95,10 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CLEANING_AUDIT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS raw_rows,
-  CAST(count_if(user_id IS NULL) AS BIGINT) AS null_user_rows,
-  CAST(count_if(user_id = '') AS BIGINT) AS empty_user_rows,
-  CAST(count_if(user_id <> '' AND session_id IS NULL) AS BIGINT) AS null_session_rows,
-  CAST(count_if(user_id <> '' AND session_id IS NOT NULL) AS BIGINT) AS clean_rows,
+  CAST(count(*) FILTER (WHERE user_id IS NULL) AS BIGINT) AS null_user_rows,
+  CAST(count(*) FILTER (WHERE user_id = '') AS BIGINT) AS empty_user_rows,
+  CAST(count(*) FILTER (WHERE user_id <> '' AND session_id IS NULL) AS BIGINT) AS null_session_rows,
+  CAST(count(*) FILTER (WHERE user_id <> '' AND session_id IS NOT NULL) AS BIGINT) AS clean_rows,
   CAST(count(DISTINCT CASE WHEN user_id <> '' AND session_id IS NOT NULL THEN user_id END) AS BIGINT) AS users
 FROM activity_log
 """
@@ -366,7 +366,7 @@ def page_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 PAGE_SERIES_SQL = (
     CLEANED_EVENTS_SQL
     + """
-SELECT page, CAST(count_if(churn = 0) AS BIGINT) AS retained, CAST(count_if(churn = 1) AS BIGINT) AS churned
+SELECT page, CAST(count(*) FILTER (WHERE churn = 0) AS BIGINT) AS retained, CAST(count(*) FILTER (WHERE churn = 1) AS BIGINT) AS churned
 FROM labelled WHERE page IS NOT NULL GROUP BY page
 """
 )
@@ -442,7 +442,7 @@ DAILY_ACTIVITY_BY_COHORT_SQL = (
     + """
 SELECT CAST(make_timestamp(CAST(ts_ms AS BIGINT) * 1000) AS DATE) AS day, churn,
   CAST(count(DISTINCT user_id) AS BIGINT) AS active_users, CAST(count(*) AS BIGINT) AS events,
-  CAST(count_if(page = 'NextSong') AS BIGINT) AS plays
+  CAST(count(*) FILTER (WHERE page = 'NextSong') AS BIGINT) AS plays
 FROM labelled GROUP BY ALL
 """
 )
@@ -473,10 +473,10 @@ TIER_CHANGE_USERS_SQL = (
     CLEANED_EVENTS_SQL
     + """
 SELECT user_id, CAST(max(churn) AS INTEGER) AS churn,
-  CAST(count_if(level = 'free') AS BIGINT) AS free_events, CAST(count_if(level = 'paid') AS BIGINT) AS paid_events,
-  CAST(count_if(page = 'Submit Upgrade') AS BIGINT) AS upgrades,
-  CAST(count_if(page = 'Submit Downgrade') AS BIGINT) AS downgrades
-FROM labelled GROUP BY user_id HAVING count_if(level = 'free') > 0 AND count_if(level = 'paid') > 0
+  CAST(count(*) FILTER (WHERE level = 'free') AS BIGINT) AS free_events, CAST(count(*) FILTER (WHERE level = 'paid') AS BIGINT) AS paid_events,
+  CAST(count(*) FILTER (WHERE page = 'Submit Upgrade') AS BIGINT) AS upgrades,
+  CAST(count(*) FILTER (WHERE page = 'Submit Downgrade') AS BIGINT) AS downgrades
+FROM labelled GROUP BY user_id HAVING count(*) FILTER (WHERE level = 'free') > 0 AND count(*) FILTER (WHERE level = 'paid') > 0
 """
 )
 
@@ -490,9 +490,9 @@ DOWNGRADED_USERS_SQL = (
     CLEANED_EVENTS_SQL
     + """
 SELECT user_id, CAST(max(churn) AS INTEGER) AS churn,
-  CAST(count_if(page = 'Submit Downgrade' AND level IN ('free', 'paid')) AS BIGINT) AS downgrades,
+  CAST(count(*) FILTER (WHERE page = 'Submit Downgrade' AND level IN ('free', 'paid')) AS BIGINT) AS downgrades,
   min(CASE WHEN page = 'Submit Downgrade' AND level IN ('free', 'paid') THEN ts_ms END) AS first_downgrade_ms
-FROM labelled GROUP BY user_id HAVING count_if(page = 'Submit Downgrade' AND level IN ('free', 'paid')) > 0
+FROM labelled GROUP BY user_id HAVING count(*) FILTER (WHERE page = 'Submit Downgrade' AND level IN ('free', 'paid')) > 0
 """
 )
 
@@ -506,7 +506,7 @@ SESSION_SUMMARY_SQL = (
     CLEANED_EVENTS_SQL
     + """
 SELECT user_id, session_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, CAST(count(*) AS BIGINT) AS actions,
-  CAST(count_if(page = 'NextSong') AS BIGINT) AS plays, CAST(count(DISTINCT song) AS BIGINT) AS songs,
+  CAST(count(*) FILTER (WHERE page = 'NextSong') AS BIGINT) AS plays, CAST(count(DISTINCT song) AS BIGINT) AS songs,
   coalesce(sum(length), 0.0) AS play_seconds
 FROM clean GROUP BY user_id, session_id
 """
@@ -564,7 +564,7 @@ WITH c AS (
   SELECT user_id,
     max(CASE WHEN NOT new THEN CAST(coalesce(page = 'Cancellation Confirmation' AND level IN ('free', 'paid'), false) AS INTEGER) END) AS churn_before,
     max(CAST(coalesce(page = 'Cancellation Confirmation' AND level IN ('free', 'paid'), false) AS INTEGER)) AS churn_after,
-    CAST(count_if(new) AS BIGINT) AS rows_added
+    CAST(count(*) FILTER (WHERE new) AS BIGINT) AS rows_added
   FROM c GROUP BY user_id
 )
 SELECT user_id, CAST(churn_before AS INTEGER) AS churn_before, CAST(churn_after AS INTEGER) AS churn_after, rows_added
