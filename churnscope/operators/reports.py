@@ -37,7 +37,12 @@ def page_churn_share(clean: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFr
     ``count`` is the page total over both cohorts and ``prop = count_s / count``;
     both are NULL for the NULL page. Shares sum to 1 per page.
     """
-    by_cohort = events_by_cohort_page(clean, rule)
+    return page_share_from_user_pages(aggregate_with_churn(clean, ["page"], [_rows().alias("n")], rule))
+
+
+def page_share_from_user_pages(per_user_page: DataFrame) -> DataFrame:
+    """The page share report from (user_id, page, n, churn) rows."""
+    by_cohort = per_user_page.groupBy("churn", "page").agg(F.sum("n").alias("count_s"))
     total = F.sum("count_s").over(Window.partitionBy("page"))
     return (
         by_cohort.withColumn("count", F.when(F.col("page").isNotNull(), total))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from churnscope.functions.encoders import utc_day
 from churnscope.ml import metrics, prepare, store, tuning
-from churnscope.operators import cleaning, features, labeling
+from churnscope.operators import cleaning, features, labeling, reports
 from churnscope.plans.tables import ACTIVITY_UPDATE, activity_log, feature_export
 from churnscope.session import work_folder
 from churnscope.sources.readers import read_activity_log, table_path
@@ -67,15 +67,7 @@ def run_etl(
     rollup = labeling.aggregate_with_churn(clean, ["page", "level"], [F.count(F.lit(1)).alias("n")]).persist()
     try:
         write_csv(rollup.select("churn", "user_id", "level").distinct(), tier_path)
-        by_page = rollup.groupBy("churn", "page").agg(F.sum("n").alias("count_s"))
-        total = F.sum("count_s").over(Window.partitionBy("page"))
-        page_report = (
-            by_page.withColumn("count", F.when(F.col("page").isNotNull(), total))
-            .withColumn("prop", F.col("count_s") / F.col("count"))
-            .select("page", "churn", "count_s", "count", "prop")
-            .orderBy("page", "churn")
-        )
-        write_csv(page_report, page_path)
+        write_csv(reports.page_share_from_user_pages(rollup), page_path)
     finally:
         rollup.unpersist()
 
