@@ -572,3 +572,44 @@ FROM u WHERE churn_before IS NULL OR churn_before <> churn_after
 """
 
 MATRIX_COLUMNS_ORDER = MATRIX_COLUMNS
+
+# Cleaned rows with their UTC event date, as a date-partitioned ingest stores them.
+LOG_INGEST_SQL = """
+SELECT *, CAST(make_timestamp(CAST(ts_ms AS BIGINT) * 1000) AS DATE) AS event_date
+FROM activity_log WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND user_id <> ''
+"""
+
+# The same over both deliveries of the log.
+STREAMING_LOG_INGEST_SQL = """
+SELECT *, CAST(make_timestamp(CAST(ts_ms AS BIGINT) * 1000) AS DATE) AS event_date
+FROM (SELECT * FROM activity_log UNION ALL SELECT * FROM activity_update)
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND user_id <> ''
+"""
+
+# The feature matrix over the log and its later delivery together, every row kept.
+MERGED_FEATURE_MATRIX_SQL = USER_FEATURE_MATRIX_SQL.replace(
+    "SELECT * FROM activity_log", "SELECT * FROM (SELECT * FROM activity_log UNION ALL SELECT * FROM activity_update)"
+)
+
+# The labelled feature table exactly as stored.
+FEATURE_EXPORT_SQL = "SELECT * FROM feature_export"
+
+# Each churned user of both deliveries with the earliest qualifying cancellation.
+CHURN_ALERTS_SQL = """
+SELECT user_id, min(ts_ms) AS cancel_ms,
+       strftime(make_timestamp(CAST((min(ts_ms) // 1000) * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS cancel_time
+FROM (SELECT * FROM activity_log UNION ALL SELECT * FROM activity_update)
+WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND user_id <> ''
+  AND page = 'Cancellation Confirmation' AND level IN ('free', 'paid')
+GROUP BY user_id
+"""
+
+# Events and distinct users per UTC day and page.
+DAILY_PAGE_COUNTS_SQL = (
+    CLEANED_EVENTS_SQL
+    + """
+SELECT CAST(make_timestamp(CAST(ts_ms AS BIGINT) * 1000) AS DATE) AS day, page,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM clean GROUP BY ALL
+"""
+)
