@@ -150,6 +150,33 @@ def user_feature_matrix(
     return matrix.orderBy("user_id") if sort else matrix
 
 
+def feature_matrix_from_blocks(
+    clean: DataFrame,
+    rule: ChurnRule = DEFAULT_RULE,
+    pages: Sequence[str] = FEATURE_PAGES,
+) -> DataFrame:
+    """The same matrix built as separate feature blocks left-joined onto the user profile.
+
+    Equal to :func:`user_feature_matrix`, which computes all blocks in one
+    aggregate; this form suits callers that already hold some blocks. Every
+    block is keyed and hash-partitioned by user id, so the joins add no
+    exchange beyond the blocks' own.
+    """
+    songs = user_song_count(clean)
+    matrix = (
+        user_profile(clean, rule)
+        .join(user_length_stats(clean), "user_id", "left")
+        .join(songs, "user_id", "left")
+        .join(user_session_count(clean), "user_id", "left")
+        .join(user_page_pivot(clean, pages), "user_id", "left")
+    )
+    names = check_page_columns(pages)
+    return matrix.select(
+        "user_id", "churn", "gender_code", "max_level", "avg_length", "max_length", "min_length",
+        "songs_count", "session_count", *names,
+    ).orderBy("user_id")
+
+
 def forecast_feature_matrix(
     clean: DataFrame,
     cutoff_ms: int,

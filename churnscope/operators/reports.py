@@ -250,6 +250,41 @@ def session_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def user_tenure(clean: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
+    """Per user: sign-up time, first and last event and days from sign-up to the last event.
+
+    ``registration_ms`` is the least non-NULL sign-up time of the user's rows;
+    ``tenure_days`` is NULL when no row carries one.
+    """
+    return clean.groupBy("user_id").agg(
+        churn_flag(rule).alias("churn"),
+        F.min("registration_ms").alias("registration_ms"),
+        F.min("ts_ms").alias("first_ms"),
+        F.max("ts_ms").alias("last_ms"),
+    ).withColumn("tenure_days", (F.col("last_ms") - F.col("registration_ms")) / F.lit(float(MS_PER_DAY)))
+
+
+def client_platform(user_agent):
+    """The client platform of a user agent: the text before the first ';' or ')' inside its first parentheses."""
+    return F.nullif(F.trim(F.regexp_extract(user_agent, r"\(([^;)]*)", 1)), F.lit(""))
+
+
+def churn_rate_by_platform(clean: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
+    """Users, churned users and churn rate per client platform.
+
+    A user counts under every platform their rows show; rows without a
+    recognisable platform form the NULL group.
+    """
+    per_user = aggregate_with_churn(
+        clean.withColumn("platform", client_platform(F.col("user_agent"))), ["platform"], [], rule
+    )
+    return (
+        per_user.groupBy("platform")
+        .agg(_rows().alias("users"), F.sum("churn").cast("long").alias("churned"))
+        .withColumn("churn_rate", F.col("churned") / F.col("users"))
+    )
+
+
 __all__ = [
     "events_by_page",
     "events_by_cohort_page",
@@ -267,5 +302,7 @@ __all__ = [
     "tier_change_users",
     "downgraded_users",
     "session_summary",
+    "user_tenure",
+    "churn_rate_by_platform",
     "is_churn_event",
 ]

@@ -613,3 +613,41 @@ SELECT CAST(make_timestamp(CAST(ts_ms AS BIGINT) * 1000) AS DATE) AS day, page,
 FROM clean GROUP BY ALL
 """
 )
+
+
+def join_feature_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature matrix assembled from its blocks by left joins on user id."""
+    return features.feature_matrix_from_blocks(cleaned_log(spark, tables_dir))
+
+
+def user_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from sign-up to the last event, with first and last event times, per user."""
+    return reports.user_tenure(cleaned_log(spark, tables_dir))
+
+
+USER_TENURE_SQL = (
+    CLEANED_EVENTS_SQL
+    + """
+SELECT user_id, CAST(max(churn) AS INTEGER) AS churn, min(registration_ms) AS registration_ms,
+       min(ts_ms) AS first_ms, max(ts_ms) AS last_ms,
+       (max(ts_ms) - min(registration_ms)) / 86400000.0 AS tenure_days
+FROM labelled GROUP BY user_id
+"""
+)
+
+
+def churn_rate_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate per client platform read from the user agent."""
+    return reports.churn_rate_by_platform(cleaned_log(spark, tables_dir))
+
+
+CHURN_RATE_BY_PLATFORM_SQL = (
+    CLEANED_EVENTS_SQL
+    + """
+, up AS (SELECT DISTINCT user_id, churn,
+                nullif(trim(regexp_extract(user_agent, '\\(([^;)]*)', 1)), '') AS platform FROM labelled)
+SELECT platform, CAST(count(*) AS BIGINT) AS users, CAST(sum(churn) AS BIGINT) AS churned,
+       sum(churn) / count(*) AS churn_rate
+FROM up GROUP BY platform
+"""
+)

@@ -13,16 +13,28 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Coalesce to the advisory size rather than keeping every core busy, so
+    # shuffle files stay large on a big cluster.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Streaming state grows with the keys kept (no watermark drops late rows), so
+# keep it in RocksDB on local disk with changelog checkpoints, not on the heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "churnscope", **conf: str) -> SparkSession:
     """Create or get a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    settings = {**RECOMMENDED_CONF, **STREAMING_CONF, "spark.ui.enabled": "false", **conf}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

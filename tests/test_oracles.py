@@ -57,6 +57,9 @@ CASES = {
     "streaming_churn_alerts": (streams.streaming_churn_alerts, log_reports.CHURN_ALERTS_SQL),
     "streaming_daily_page_counts": (streams.streaming_daily_page_counts, log_reports.DAILY_PAGE_COUNTS_SQL),
     "streaming_session_summary": (streams.streaming_session_summary, log_reports.SESSION_SUMMARY_SQL),
+    "join_feature_blocks": (log_reports.join_feature_blocks, log_reports.USER_FEATURE_MATRIX_SQL),
+    "user_tenure": (log_reports.user_tenure, log_reports.USER_TENURE_SQL),
+    "churn_rate_by_platform": (log_reports.churn_rate_by_platform, log_reports.CHURN_RATE_BY_PLATFORM_SQL),
 }
 
 ORDERED = {"page_churn_share", "page_vocabulary", "user_feature_matrix", "matrix_preview", "etl_job"}
