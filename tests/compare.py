@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
@@ -34,9 +34,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows_of(records) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)) for g, w in zip(got, want)
+    )
 
 
 def spark_rows(df) -> list[tuple]:
@@ -55,4 +73,4 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
         want = rows_of(want)
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} rows"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i}: {g} != {w}"
+        assert same_rows([g], [w]), f"row {i}: {g} != {w}"

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from churnscope.plans import jobs, log_reports, tables
 from churnscope.sources.writers import read_csv
-from tests.compare import spark_rows
+from tests.compare import same_rows, spark_rows
 
 
 def test_etl_outputs_equal_their_reports(spark, sf001, scratch):
     out = os.path.join(scratch, "etl")
     matrix = jobs.etl_job(spark, sf001, out)
-    assert spark_rows(matrix) == spark_rows(log_reports.user_feature_matrix(spark, sf001))
+    assert same_rows(spark_rows(matrix), spark_rows(log_reports.user_feature_matrix(spark, sf001)))
     ids = [r.user_id for r in matrix.collect()]
     assert ids == sorted(ids)
     page = read_csv(spark, f"{out}/page_churn_share", jobs.PAGE_SHARE_SCHEMA)
@@ -53,7 +53,7 @@ def test_incremental_merge_once(spark, sf001, scratch):
     union = tables.activity_log(spark, sf001).unionByName(tables.activity_log(spark, sf001, tables.ACTIVITY_UPDATE))
     from churnscope.operators import cleaning, features
 
-    assert first == spark_rows(features.user_feature_matrix(cleaning.clean_events(union)))
+    assert same_rows(first, spark_rows(features.user_feature_matrix(cleaning.clean_events(union))))
 
 
 def test_untouched_users_keep_their_rows(spark, sf001, scratch):
@@ -62,7 +62,7 @@ def test_untouched_users_keep_their_rows(spark, sf001, scratch):
     delivery_users = tables.cleaned_log(spark, sf001, tables.ACTIVITY_UPDATE).select("user_id").distinct()
     before = log_reports.user_feature_matrix(spark, sf001).join(delivery_users, "user_id", "left_anti")
     after = merged.join(delivery_users, "user_id", "left_anti")
-    assert spark_rows(before) == spark_rows(after)
+    assert same_rows(spark_rows(before), spark_rows(after))
 
 
 def test_training_job_loads_on_second_run(spark, sf001, scratch):

@@ -10,7 +10,7 @@ import pytest
 from churnscope.ml import store
 from churnscope.operators import features
 from churnscope.plans import jobs, log_reports, streams, tables
-from tests.compare import spark_rows
+from tests.compare import same_rows, spark_rows
 
 
 def land_in_parts(src: str, dest: str, parts: int, prefix: str = "part") -> list[str]:
@@ -49,7 +49,7 @@ def test_feature_matrix_over_batches_and_restart(spark, sf001, landing, scratch)
     for f in files[2:]:
         os.link(os.path.join(landing, "activity_log.parquet", f), os.path.join(log_dir, f))
     after_restart = spark_rows(streams.streaming_feature_matrix(spark, partial, root))
-    assert after_restart == spark_rows(log_reports.user_feature_matrix(spark, sf001))
+    assert same_rows(after_restart, spark_rows(log_reports.user_feature_matrix(spark, sf001)))
     # Running again with nothing new changes nothing.
     assert spark_rows(streams.streaming_feature_matrix(spark, partial, root)) == after_restart
 
@@ -64,7 +64,7 @@ def test_feature_matrix_over_batches_and_restart(spark, sf001, landing, scratch)
 )
 def test_reports_over_batches(spark, sf001, landing, scratch, stream_fn, batch_fn):
     got = spark_rows(stream_fn(spark, landing, os.path.join(scratch, "state")))
-    assert got == spark_rows(batch_fn(spark, sf001))
+    assert same_rows(got, spark_rows(batch_fn(spark, sf001)))
 
 
 def test_ingest_restart_neither_loses_nor_duplicates(spark, sf001, landing, scratch):
@@ -86,4 +86,4 @@ def test_scoring_equals_batch_scoring(spark, sf001, landing, scratch):
     got = spark_rows(streams.streaming_churn_scoring(spark, landing, root))
     matrix = features.user_feature_matrix(tables.cleaned_log(spark, sf001), sort=False)
     want = spark_rows(jobs.score_users(store.load_model(f"{root}/model"), matrix))
-    assert got == want
+    assert same_rows(got, want)
