@@ -651,3 +651,29 @@ SELECT platform, CAST(count(*) AS BIGINT) AS users, CAST(sum(churn) AS BIGINT) A
 FROM up GROUP BY platform
 """
 )
+
+_PROFILED_COLUMNS = MATRIX_COLUMNS[1:]
+
+# Per-column profile of the feature table; the key column reports duplicates in ``negative``.
+MATRIX_COLUMN_PROFILE_SQL = (
+    "SELECT 'user_id' AS \"column\", CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count(user_id) AS BIGINT) AS nulls,"
+    " CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value, CAST(NULL AS DOUBLE) AS mean,"
+    " CAST(count(*) - count(DISTINCT user_id) AS BIGINT) AS negative FROM feature_export\n"
+    + "\n".join(
+        f"UNION ALL SELECT '{c}', CAST(count(*) AS BIGINT), CAST(count(*) - count({c}) AS BIGINT),"
+        f" min(CAST({c} AS DOUBLE)), max(CAST({c} AS DOUBLE)), avg(CAST({c} AS DOUBLE)),"
+        f" CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) FROM feature_export"
+        for c in _PROFILED_COLUMNS
+    )
+)
+
+# Per cohort and feature of the matrix: users, non-NULL rows, mean, min and max.
+COHORT_FEATURE_SUMMARY_SQL = (
+    "\nUNION ALL ".join(
+        f"SELECT churn, '{c}' AS feature, CAST(count(*) AS BIGINT) AS users, CAST(count({c}) AS BIGINT) AS non_null,"
+        f" avg(CAST({c} AS DOUBLE)) AS mean, min(CAST({c} AS DOUBLE)) AS min_value,"
+        f" max(CAST({c} AS DOUBLE)) AS max_value FROM ({USER_FEATURE_MATRIX_SQL.replace('ORDER BY user_id', '')}) m"
+        " GROUP BY churn"
+        for c in _PROFILED_COLUMNS[1:]
+    )
+)

@@ -60,6 +60,8 @@ CASES = {
     "join_feature_blocks": (log_reports.join_feature_blocks, log_reports.USER_FEATURE_MATRIX_SQL),
     "user_tenure": (log_reports.user_tenure, log_reports.USER_TENURE_SQL),
     "churn_rate_by_platform": (log_reports.churn_rate_by_platform, log_reports.CHURN_RATE_BY_PLATFORM_SQL),
+    "matrix_column_profile": (log_reports.matrix_column_profile, log_reports.MATRIX_COLUMN_PROFILE_SQL),
+    "cohort_feature_summary": (log_reports.cohort_feature_summary, log_reports.COHORT_FEATURE_SUMMARY_SQL),
 }
 
 ORDERED = {"page_churn_share", "page_vocabulary", "user_feature_matrix", "matrix_preview", "etl_job"}
