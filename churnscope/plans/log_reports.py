@@ -571,7 +571,6 @@ SELECT user_id, CAST(churn_before AS INTEGER) AS churn_before, CAST(churn_after
 FROM u WHERE churn_before IS NULL OR churn_before <> churn_after
 """
 
-MATRIX_COLUMNS_ORDER = MATRIX_COLUMNS
 
 # Cleaned rows with their UTC event date, as a date-partitioned ingest stores them.
 LOG_INGEST_SQL = """
