@@ -52,7 +52,8 @@ def _run_report(spark: SparkSession, report, source: str, out: str) -> DataFrame
 def streaming_feature_matrix(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The feature matrix maintained from the streamed log."""
     out = _root(spark, root, "streaming_feature_matrix")
-    return _run_report(spark, aggregates.feature_matrix_report(), log_source(tables_dir), out)
+    run_to_end([aggregates.start_feature_matrix(spark, log_stream(spark, log_source(tables_dir), 1), out)])
+    return aggregates.read_feature_matrix(spark, out)
 
 
 def streaming_page_churn_share(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

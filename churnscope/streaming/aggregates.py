@@ -4,7 +4,9 @@ Each report is one streaming aggregation at the finest grain its final form
 needs, so every aggregate in state is mergeable (counts, sums, minima,
 maxima, and distinct keys as grouping keys instead of distinct counts).
 Each micro-batch writes the changed groups to a changelog; the report is a
-small batch aggregation over the latest row of every group.
+small batch aggregation over the latest row of every group. The feature
+matrix needs no final step: deduplication in state turns its distinct
+counts into plain counts, so its changelog rows are complete matrix rows.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from churnscope.config import DEFAULT_RULE, FEATURE_PAGES, PLAY_PAGE, ChurnRule
 from churnscope.functions.encoders import gender_code, level_code, utc_day
 from churnscope.operators.cleaning import clean_events
-from churnscope.operators.features import page_count_columns
-from churnscope.operators.labeling import churn_flag
+from churnscope.operators.features import check_page_columns
+from churnscope.operators.labeling import churn_flag, is_churn_event
+from churnscope.sources.schemas import FEATURE_TABLE_SCHEMA
 from churnscope.streaming.common import changelog_writer, read_latest, start
 
 
@@ -122,43 +125,66 @@ def page_churn_share_report(rule: ChurnRule = DEFAULT_RULE) -> StreamingReport:
     return StreamingReport([agg], finish)
 
 
-def feature_matrix_report(rule: ChurnRule = DEFAULT_RULE, pages: Sequence[str] = FEATURE_PAGES) -> StreamingReport:
-    """The per-user feature matrix with exact distinct song and session counts."""
-    per_user = StreamAggregate(
-        "user",
-        ["user_id"],
-        [
-            churn_flag(rule).alias("churn"),
-            F.min(gender_code(F.col("gender"))).alias("gender_code"),
-            F.max(level_code(F.col("level"))).alias("max_level"),
-            F.sum("length").alias("length_sum"),
-            F.count("length").alias("length_count"),
-            F.max("length").alias("max_length"),
-            F.min("length").alias("min_length"),
-            *page_count_columns(pages),
-        ],
+ROW, NEW_SONG, NEW_SESSION = 0, 1, 2
+
+
+def user_feature_stream(
+    clean_stream: DataFrame, rule: ChurnRule = DEFAULT_RULE, pages: Sequence[str] = FEATURE_PAGES
+) -> DataFrame:
+    """A streaming per-user feature matrix whose update output is each changed user's full row.
+
+    Exact distinct counts come from two deduplications kept in state, of
+    (user, song) and of (user, session): only the first row of each pair
+    passes, tagged, into the same per-user aggregation as all rows. So every
+    aggregate in state is a plain count, sum, minimum or maximum, and a batch's
+    output holds the complete, exact features of every user it touched.
+    """
+    cols = ["user_id", "session_id", "page", "level", "gender", "song", "length"]
+    rows = clean_stream.select(*cols, F.lit(ROW).alias("_kind"))
+    songs = (
+        clean_stream.where(F.col("song").isNotNull())
+        .dropDuplicates(["user_id", "song"])
+        .select(*cols, F.lit(NEW_SONG).alias("_kind"))
     )
-    songs = StreamAggregate(
-        "user_song", ["user_id", "song"], [_rows().alias("n")], prepare=lambda df: df.where(F.col("song").isNotNull())
+    sessions = clean_stream.dropDuplicates(["user_id", "session_id"]).select(*cols, F.lit(NEW_SESSION).alias("_kind"))
+    row = F.col("_kind") == F.lit(ROW)
+    length = F.when(row, F.col("length"))
+    page_counts = [
+        F.count_if(row & (F.col("page") == F.lit(p))).alias(name)
+        for p, name in zip(pages, check_page_columns(pages))
+    ]
+    per_user = rows.unionByName(songs).unionByName(sessions).groupBy("user_id").agg(
+        F.max(F.when(row, is_churn_event(rule).cast("int"))).alias("churn"),
+        F.min(F.when(row, gender_code(F.col("gender")))).alias("gender_code"),
+        F.max(F.when(row, level_code(F.col("level")))).alias("max_level"),
+        F.sum(length).alias("_length_sum"),
+        F.count(length).alias("_length_count"),
+        F.max(length).alias("max_length"),
+        F.min(length).alias("min_length"),
+        F.count_if(F.col("_kind") == F.lit(NEW_SONG)).alias("_songs"),
+        F.count_if(F.col("_kind") == F.lit(NEW_SESSION)).alias("session_count"),
+        *page_counts,
     )
-    sessions = StreamAggregate("user_session", ["user_id", "session_id"], [_rows().alias("n")])
-
-    def finish(users: DataFrame, song_keys: DataFrame, session_keys: DataFrame) -> DataFrame:
-        song_counts = song_keys.groupBy("user_id").agg(_rows().alias("songs_count"))
-        session_counts = session_keys.groupBy("user_id").agg(_rows().alias("session_count"))
-        joined = users.join(song_counts, "user_id", "left").join(session_counts, "user_id", "left")
-        page_names = [c for c in users.columns if c.startswith("page_")]
-        return joined.select(
-            "user_id",
-            "churn",
-            "gender_code",
-            "max_level",
-            (F.col("length_sum") / F.when(F.col("length_count") > 0, F.col("length_count"))).alias("avg_length"),
-            "max_length",
-            "min_length",
-            "songs_count",
-            F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"),
-            *page_names,
-        )
+    return per_user.select(
+        "user_id",
+        "churn",
+        "gender_code",
+        "max_level",
+        (F.col("_length_sum") / F.when(F.col("_length_count") > 0, F.col("_length_count"))).alias("avg_length"),
+        "max_length",
+        "min_length",
+        F.nullif(F.col("_songs"), F.lit(0)).alias("songs_count"),
+        "session_count",
+        *[c.name for c in FEATURE_TABLE_SCHEMA.fields[9:]],
+    )
+
+
+def start_feature_matrix(spark: SparkSession, stream: DataFrame, root: str, **trigger) -> StreamingQuery:
+    """Start the streaming matrix; each batch writes its changed users' rows to the changelog."""
+    features = user_feature_stream(clean_events(stream))
+    return start(features, "feature_matrix", f"{root}/checkpoint", changelog_writer(f"{root}/log"), **trigger)
+
 
-    return StreamingReport([per_user, songs, sessions], finish)
+def read_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The current matrix: the latest changelog row of every user."""
+    return read_latest(spark, f"{root}/log", ["user_id"], FEATURE_TABLE_SCHEMA)

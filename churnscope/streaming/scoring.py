@@ -1,49 +1,39 @@
 """Continuous churn scoring with a saved model.
 
-Each micro-batch appends its cleaned rows to a history table (one folder per
-batch, replaced on replay), recomputes the exact features of the users that
-the batch touched from their whole history, scores them with the model
-loaded once per run, and writes the scores to a changelog. The current
-scores are the latest row per user.
+The streaming feature matrix emits, per micro-batch, the complete and exact
+feature row of every user the batch touched, straight from Spark's state
+store. Those rows are scored with the model loaded once per run and written
+to a changelog folder named by batch id (replaced on replay), so the current
+scores are the latest row per user and a restart never scores a batch twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnscope.ml.store import load_model
 from churnscope.operators.cleaning import clean_events
-from churnscope.operators.features import user_feature_matrix
 from churnscope.plans.jobs import SCORES_SCHEMA, score_users
-from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA
+from churnscope.streaming.aggregates import user_feature_stream
 from churnscope.streaming.common import BATCH_COL, read_latest, start
 
 
-def scoring_writer(spark: SparkSession, model_path: str, root: str):
+def scoring_writer(model_path: str, root: str):
+    """``foreachBatch`` function scoring the changed users of each batch."""
     model = load_model(model_path)
-    history_root = f"{root.rstrip('/')}/history"
     scores_root = f"{root.rstrip('/')}/scores"
-    history_schema = T.StructType(ACTIVITY_LOG_SCHEMA.fields + [T.StructField(BATCH_COL, T.LongType())])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        clean_events(batch).write.mode("overwrite").parquet(f"{history_root}/{BATCH_COL}={batch_id}")
-        history = spark.read.schema(history_schema).parquet(history_root).where(F.col(BATCH_COL) <= batch_id)
-        touched = history.where(F.col(BATCH_COL) == batch_id).select("user_id").distinct()
-        features = user_feature_matrix(history.join(touched, "user_id", "left_semi").drop(BATCH_COL), sort=False)
-        score_users(model, features).write.mode("overwrite").parquet(f"{scores_root}/{BATCH_COL}={batch_id}")
+    def write(changed_users: DataFrame, batch_id: int) -> None:
+        score_users(model, changed_users).write.mode("overwrite").parquet(f"{scores_root}/{BATCH_COL}={batch_id}")
 
     return write
 
 
 def start_scoring(spark: SparkSession, stream: DataFrame, model_path: str, root: str, **trigger) -> StreamingQuery:
     """Start the scoring query over a stream of raw log rows."""
-    return start(
-        stream, "churn_scoring", f"{root.rstrip('/')}/checkpoint", scoring_writer(spark, model_path, root),
-        output_mode="append", **trigger,
-    )
+    features = user_feature_stream(clean_events(stream))
+    return start(features, "churn_scoring", f"{root.rstrip('/')}/checkpoint", scoring_writer(model_path, root), **trigger)
 
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
