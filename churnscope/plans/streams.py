@@ -18,7 +18,8 @@ from churnscope.plans.jobs import train_scoring_model
 from churnscope.plans.tables import feature_export
 from churnscope.session import work_folder
 from churnscope.streaming import aggregates, alerts, ingest, scoring
-from churnscope.streaming.common import log_stream, run_to_end
+from churnscope.operators.cleaning import clean_events
+from churnscope.streaming.common import log_stream, read_latest, run_to_end
 
 
 def log_source(tables_dir: str, with_update: bool = False) -> str:
@@ -65,13 +66,17 @@ def streaming_page_churn_share(spark: SparkSession, tables_dir: str, root: str |
 def streaming_daily_page_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Events and distinct users per UTC day and page from the streamed log."""
     out = _root(spark, root, "streaming_daily_page_counts")
-    return _run_report(spark, aggregates.daily_page_counts_report(), log_source(tables_dir), out)
+    stream = aggregates.daily_page_counts_stream(clean_events(log_stream(spark, log_source(tables_dir), 1)))
+    run_to_end([aggregates.start_changelog(stream, "daily_page_counts", out)])
+    return read_latest(spark, f"{out}/log", ["day", "page"], aggregates.DAILY_PAGE_COUNTS_SCHEMA)
 
 
 def streaming_session_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Per-session summaries from the streamed log; late rows extend their session."""
     out = _root(spark, root, "streaming_session_summary")
-    return _run_report(spark, aggregates.session_summary_report(), log_source(tables_dir), out)
+    stream = aggregates.session_summary_stream(clean_events(log_stream(spark, log_source(tables_dir), 1)))
+    run_to_end([aggregates.start_changelog(stream, "session_summary", out)])
+    return read_latest(spark, f"{out}/log", ["user_id", "session_id"], aggregates.SESSION_SUMMARY_SCHEMA)
 
 
 def streaming_churn_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -70,46 +70,70 @@ class StreamingReport:
         return self.finish(*parts)
 
 
-def daily_page_counts_report() -> StreamingReport:
-    """Events and distinct users per (UTC day, page)."""
-    agg = StreamAggregate(
-        "day_page_user",
-        ["day", "page", "user_id"],
-        [_rows().alias("n")],
-        prepare=lambda df: df.withColumn("day", utc_day(F.col("ts_ms"))),
+def _rows_and_firsts(clean_stream: DataFrame, keys: Sequence[str], distinct_col: str) -> DataFrame:
+    """All rows tagged ``_row``, plus the first row of each (keys, distinct_col) tagged ``_first``."""
+    rows = clean_stream.withColumn("_row", F.lit(True))
+    firsts = (
+        clean_stream.where(F.col(distinct_col).isNotNull())
+        .dropDuplicates([*keys, distinct_col])
+        .withColumn("_row", F.lit(False))
     )
+    return rows.unionByName(firsts)
 
-    def finish(latest: DataFrame) -> DataFrame:
-        return latest.groupBy("day", "page").agg(F.sum("n").alias("events"), _rows().alias("users"))
 
-    return StreamingReport([agg], finish)
+def daily_page_counts_stream(clean_stream: DataFrame) -> DataFrame:
+    """Events and exact distinct users per (UTC day, page); each batch emits complete rows."""
+    dated = clean_stream.withColumn("day", utc_day(F.col("ts_ms")))
+    row = F.col("_row")
+    return (
+        _rows_and_firsts(dated, ["day", "page"], "user_id")
+        .groupBy("day", "page")
+        .agg(F.count_if(row).alias("events"), F.count_if(~row).alias("users"))
+    )
 
 
-def session_summary_report() -> StreamingReport:
-    """One row per (user, session): start, end, actions, plays, distinct songs, play seconds."""
-    agg = StreamAggregate(
-        "session_song",
-        ["user_id", "session_id", "song"],
-        [
-            F.min("ts_ms").alias("start_ms"),
-            F.max("ts_ms").alias("end_ms"),
-            _rows().alias("actions"),
-            F.count_if(F.col("page") == F.lit(PLAY_PAGE)).alias("plays"),
-            F.sum("length").alias("play_seconds"),
-        ],
+def session_summary_stream(clean_stream: DataFrame) -> DataFrame:
+    """Per (user, session) summaries; a late row updates its session's row in the next batch."""
+    row = F.col("_row")
+    return (
+        _rows_and_firsts(clean_stream, ["user_id", "session_id"], "song")
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.min(F.when(row, F.col("ts_ms"))).alias("start_ms"),
+            F.max(F.when(row, F.col("ts_ms"))).alias("end_ms"),
+            F.count_if(row).alias("actions"),
+            F.count_if(row & (F.col("page") == F.lit(PLAY_PAGE))).alias("plays"),
+            F.count_if(~row).alias("songs"),
+            F.coalesce(F.sum(F.when(row, F.col("length"))), F.lit(0.0)).alias("play_seconds"),
+        )
     )
 
-    def finish(latest: DataFrame) -> DataFrame:
-        return latest.groupBy("user_id", "session_id").agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
-            F.sum("actions").alias("actions"),
-            F.sum("plays").alias("plays"),
-            F.count("song").alias("songs"),
-            F.coalesce(F.sum("play_seconds"), F.lit(0.0)).alias("play_seconds"),
-        )
 
-    return StreamingReport([agg], finish)
+DAILY_PAGE_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("page", T.StringType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("users", T.LongType()),
+    ]
+)
+SESSION_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("session_id", T.LongType()),
+        T.StructField("start_ms", T.LongType()),
+        T.StructField("end_ms", T.LongType()),
+        T.StructField("actions", T.LongType()),
+        T.StructField("plays", T.LongType()),
+        T.StructField("songs", T.LongType()),
+        T.StructField("play_seconds", T.DoubleType()),
+    ]
+)
+
+
+def start_changelog(stream: DataFrame, name: str, root: str, **trigger) -> StreamingQuery:
+    """Start an update-mode streaming result whose changed rows go to ``root/log``."""
+    return start(stream, name, f"{root}/checkpoint", changelog_writer(f"{root}/log"), **trigger)
 
 
 def page_churn_share_report(rule: ChurnRule = DEFAULT_RULE) -> StreamingReport:
