@@ -66,20 +66,67 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
+SNAPSHOT_COL = "upto"
+
+
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}_snapshots"
+
+
 def read_latest(spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """The latest changelog row of every key (NULL keys included), as of the last batch.
 
-    ``schema`` is the changelog's row schema without the batch column. An
-    empty changelog gives an empty table.
+    ``schema`` is the changelog's row schema without the batch column. If the
+    changelog was compacted, reading starts from the newest snapshot and only
+    the batches after it. An empty changelog gives an empty table.
     """
     from churnscope.ml.store import path_exists
 
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    log = spark.read.schema(full).parquet(root)
+    parts = []
+    upto = -1
+    snapshots = _snapshots(root)
+    if path_exists(spark, snapshots):
+        snap_schema = T.StructType(full.fields + [T.StructField(SNAPSHOT_COL, T.LongType())])
+        snaps = spark.read.schema(snap_schema).parquet(snapshots)
+        newest = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
+        if newest is not None:
+            upto = int(newest)
+            parts.append(snaps.where(F.col(SNAPSHOT_COL) == F.lit(upto)).drop(SNAPSHOT_COL))
+    if path_exists(spark, root):
+        parts.append(spark.read.schema(full).parquet(root).where(F.col(BATCH_COL) > F.lit(upto)))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
     values = [c for c in schema.fieldNames() if c not in keys]
     if not values:
         return log.select(*keys).distinct()
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_changelog(spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> int | None:
+    """Fold the changelog into a snapshot of the latest row per key; returns the batch it covers.
+
+    Later reads start from the snapshot, so their cost follows the number of
+    keys rather than the number of batches. Batch folders are left in place;
+    a snapshot is written in one job commit under its own folder, so an
+    interrupted compaction leaves earlier snapshots valid.
+    """
+    from churnscope.ml.store import path_exists
+
+    if not path_exists(spark, root):
+        return None
+    last = spark.read.schema(T.StructType([T.StructField(BATCH_COL, T.LongType())])).parquet(root)
+    upto = last.agg(F.max(BATCH_COL)).first()[0]
+    if upto is None:
+        return None
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+    log = spark.read.schema(full).parquet(root).where(F.col(BATCH_COL) <= F.lit(upto))
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
+    snapshot = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.lit(upto).alias(BATCH_COL))
+    snapshot.write.mode("overwrite").parquet(f"{_snapshots(root)}/{SNAPSHOT_COL}={upto}")
+    return int(upto)

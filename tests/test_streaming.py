@@ -87,3 +87,13 @@ def test_scoring_equals_batch_scoring(spark, sf001, landing, scratch):
     matrix = features.user_feature_matrix(tables.cleaned_log(spark, sf001), sort=False)
     want = spark_rows(jobs.score_users(store.load_model(f"{root}/model"), matrix))
     assert same_rows(got, want)
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, landing, scratch):
+    from churnscope.sources.schemas import FEATURE_TABLE_SCHEMA
+    from churnscope.streaming.common import compact_changelog, read_latest
+
+    root = os.path.join(scratch, "matrix")
+    before = spark_rows(streams.streaming_feature_matrix(spark, landing, root))
+    assert compact_changelog(spark, f"{root}/log", ["user_id"], FEATURE_TABLE_SCHEMA) == 3
+    assert spark_rows(read_latest(spark, f"{root}/log", ["user_id"], FEATURE_TABLE_SCHEMA)) == before
