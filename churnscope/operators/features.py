@@ -203,6 +203,75 @@ def forecast_feature_matrix(
     )
 
 
+def user_partials(
+    clean: DataFrame,
+    rule: ChurnRule = DEFAULT_RULE,
+    pages: Sequence[str] = FEATURE_PAGES,
+    with_distinct: bool = True,
+) -> DataFrame:
+    """Per-user mergeable partials of the matrix: every column merges by max, min or sum.
+
+    The mean is kept as a sum and a count; the distinct song and session
+    counts are exact here and, when merging, are added from pairs not seen
+    before (``with_distinct=False`` leaves them 0 for that).
+    """
+    distinct = (
+        [F.count_distinct("song").alias("songs_count"), F.count_distinct("session_id").alias("session_count")]
+        if with_distinct
+        else [F.lit(0).cast("long").alias("songs_count"), F.lit(0).cast("long").alias("session_count")]
+    )
+    return clean.groupBy("user_id").agg(
+        F.max(is_churn_event(rule).cast("int")).alias("churn"),
+        F.min(gender_code(F.col("gender"))).alias("gender_code"),
+        F.max(level_code(F.col("level"))).alias("max_level"),
+        F.sum("length").alias("length_sum"),
+        F.count("length").alias("length_count"),
+        F.max("length").alias("max_length"),
+        F.min("length").alias("min_length"),
+        *distinct,
+        *page_count_columns(pages),
+    )
+
+
+_MERGE_MAX = ("churn", "max_level", "max_length")
+_MERGE_MIN = ("gender_code", "min_length")
+
+
+def merge_partials(previous: DataFrame, *updates: DataFrame) -> DataFrame:
+    """Union per-user partial tables (missing columns as NULL) and merge them per user."""
+    merged = previous
+    for update in updates:
+        merged = merged.unionByName(update, allowMissingColumns=True)
+    aggs = []
+    for c in previous.columns:
+        if c == "user_id":
+            continue
+        if c in _MERGE_MAX:
+            aggs.append(F.max(c).alias(c))
+        elif c in _MERGE_MIN:
+            aggs.append(F.min(c).alias(c))
+        else:
+            aggs.append(F.coalesce(F.sum(c), F.lit(0)).cast(previous.schema[c].dataType).alias(c)
+                        if c != "length_sum" else F.sum(c).alias(c))
+    return merged.groupBy("user_id").agg(*aggs)
+
+
+def matrix_from_partials(partials: DataFrame, pages: Sequence[str] = FEATURE_PAGES) -> DataFrame:
+    """The matrix columns from merged per-user partials."""
+    return partials.select(
+        "user_id",
+        "churn",
+        "gender_code",
+        "max_level",
+        (F.col("length_sum") / F.when(F.col("length_count") > 0, F.col("length_count"))).alias("avg_length"),
+        "max_length",
+        "min_length",
+        F.nullif(F.col("songs_count"), F.lit(0)).alias("songs_count"),
+        "session_count",
+        *check_page_columns(pages),
+    )
+
+
 def cohort_filter(matrix: DataFrame, cohort: int = 0) -> DataFrame:
     """The matrix rows of one churn cohort (0 retained, 1 churned)."""
     if cohort not in (0, 1):

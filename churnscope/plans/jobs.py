@@ -131,11 +131,22 @@ LEDGER_SCHEMA = T.StructType(
 class MatrixStore:
     """A stored feature matrix that later deliveries of the log are merged into.
 
-    Layout below ``root``: ``matrix/v=<n>`` holds each version of the matrix
-    and ``ledger/`` one row per merged delivery with the version it produced.
+    The store keeps mergeable state next to the matrix, so a delivery costs
+    work in proportion to the delivery and the number of users, not to the
+    history:
+
+    - ``users/v=<n>``: per-user partials (label, codes, length sum and count,
+      extremes, page counts, distinct song and session counts), all merged by
+      max, min or sum;
+    - ``songs/part=<n>`` and ``sessions/part=<n>``: the (user, song) and
+      (user, session) pairs first seen in delivery ``n``, append-only, so a
+      pair already stored is not counted again;
+    - ``matrix/v=<n>``: the matrix of version ``n``, derived from the partials;
+    - ``ledger/``: one row per merged delivery and the version it produced.
+
     A version counts only once its ledger row exists; a merge interrupted
-    before that is redone from the start and overwrites its half-written
-    version, so every delivery is merged exactly once.
+    before that is redone and overwrites its half-written folders, so every
+    delivery is merged exactly once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -161,36 +172,69 @@ class MatrixStore:
             raise ValueError("the store holds no matrix yet")
         return self.spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(self.version_path(entries[-1][2]))
 
+    def _pairs(self, name: str, before: int) -> DataFrame:
+        cols = ("user_id", "song") if name == "songs" else ("user_id", "session_id")
+        schema = T.StructType(
+            [T.StructField("user_id", T.StringType()),
+             T.StructField(cols[1], T.StringType() if cols[1] == "song" else T.LongType()),
+             T.StructField("part", T.IntegerType())]
+        )
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").where(F.col("part") < before).drop("part")
+
+    def _write_version(self, version: int, partials: DataFrame, songs: DataFrame, sessions: DataFrame) -> None:
+        songs.write.mode("overwrite").parquet(f"{self.root}/songs/part={version}")
+        sessions.write.mode("overwrite").parquet(f"{self.root}/sessions/part={version}")
+        partials.write.mode("overwrite").parquet(f"{self.root}/users/v={version}")
+        users = self.spark.read.parquet(f"{self.root}/users/v={version}")
+        features.matrix_from_partials(users).write.mode("overwrite").parquet(self.version_path(version))
+
     def initialise(self, base_path: str, name: str = "base") -> None:
         """Build version 0 from the base log, unless the store already has it."""
         if self.ledger():
             return
         clean = cleaning.clean_events(read_activity_log(self.spark, base_path))
-        features.user_feature_matrix(clean, sort=False).write.mode("overwrite").parquet(self.version_path(0))
+        songs = clean.where(F.col("song").isNotNull()).select("user_id", "song").distinct()
+        sessions = clean.select("user_id", "session_id").distinct()
+        self._write_version(0, features.user_partials(clean), songs, sessions)
         self._commit(name, base_path, 0)
 
     def merge(self, delivery: str, path: str) -> bool:
         """Merge the delivery at ``path`` once; returns False if it was merged before.
 
-        Only users present in the delivery are recomputed, from every stored
-        row of theirs (base log and earlier deliveries) plus the new rows; all
-        other rows are kept as they are. The recomputation uses the exact
-        batch definition, so distinct counts and the churn label stay exact.
+        New pairs are the delivery's distinct (user, song) and (user, session)
+        pairs not stored yet (an anti join whose small side adaptive execution
+        broadcasts when it measures it small). The delivery's partials and the
+        new pair counts are unioned with the stored partials and re-aggregated
+        per user, so users absent from the delivery keep their rows.
         """
         entries = self.ledger()
         if any(e[0] == delivery for e in entries):
             return False
-        new_rows = cleaning.clean_events(read_activity_log(self.spark, path))
-        history = None
-        for _, past_path, _ in entries:
-            part = cleaning.clean_events(read_activity_log(self.spark, past_path))
-            history = part if history is None else history.unionByName(part)
-        history = new_rows if history is None else history.unionByName(new_rows)
-        affected = new_rows.select("user_id").distinct()
-        recomputed = features.user_feature_matrix(history.join(affected, "user_id", "left_semi"), sort=False)
-        kept = self.current().join(affected, "user_id", "left_anti")
         version = entries[-1][2] + 1
-        kept.unionByName(recomputed).write.mode("overwrite").parquet(self.version_path(version))
+        new_rows = cleaning.clean_events(read_activity_log(self.spark, path))
+        songs = (
+            new_rows.where(F.col("song").isNotNull()).select("user_id", "song").distinct()
+            .join(self._pairs("songs", version), ["user_id", "song"], "left_anti")
+        )
+        sessions = (
+            new_rows.select("user_id", "session_id").distinct()
+            .join(self._pairs("sessions", version), ["user_id", "session_id"], "left_anti")
+        )
+        # Pairs are written first and read back, so the counts below use exactly the stored pairs.
+        songs.write.mode("overwrite").parquet(f"{self.root}/songs/part={version}")
+        sessions.write.mode("overwrite").parquet(f"{self.root}/sessions/part={version}")
+        stored_songs = self.spark.read.parquet(f"{self.root}/songs/part={version}")
+        stored_sessions = self.spark.read.parquet(f"{self.root}/sessions/part={version}")
+        previous = self.spark.read.parquet(f"{self.root}/users/v={entries[-1][2]}")
+        merged = features.merge_partials(
+            previous,
+            features.user_partials(new_rows, with_distinct=False),
+            stored_songs.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs_count")),
+            stored_sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("session_count")),
+        )
+        merged.write.mode("overwrite").parquet(f"{self.root}/users/v={version}")
+        users = self.spark.read.parquet(f"{self.root}/users/v={version}")
+        features.matrix_from_partials(users).write.mode("overwrite").parquet(self.version_path(version))
         self._commit(delivery, path, version)
         return True
 

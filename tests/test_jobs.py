@@ -85,3 +85,22 @@ def test_batch_scoring_is_repeatable(spark, sf001, scratch):
     assert len({r[2] for r in first}) > 1
     assert all(0.0 <= r[2] <= 1.0 for r in first)
     assert spark_rows(jobs.batch_scoring_job(spark, sf001, out)) == first
+
+
+def test_two_deliveries_merge_in_turn(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+
+    from churnscope.operators import cleaning, features
+
+    update = pq.read_table(os.path.join(sf001, "activity_update.parquet"))
+    half = update.num_rows // 2
+    first, second = os.path.join(scratch, "first.parquet"), os.path.join(scratch, "second.parquet")
+    pq.write_table(update.slice(0, half), first)
+    pq.write_table(update.slice(half), second)
+    matrix_store = jobs.MatrixStore(spark, os.path.join(scratch, "store"))
+    matrix_store.initialise(os.path.join(sf001, "activity_log.parquet"))
+    assert matrix_store.merge("first", first) and matrix_store.merge("second", second)
+    assert not matrix_store.merge("first", first)
+    union = tables.activity_log(spark, sf001).unionByName(tables.activity_log(spark, sf001, tables.ACTIVITY_UPDATE))
+    want = spark_rows(features.user_feature_matrix(cleaning.clean_events(union)))
+    assert same_rows(spark_rows(matrix_store.current()), want)
