@@ -56,7 +56,7 @@ def gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(grams), starts, np.searchsorted(SCRIPT_STARTS, codes[starts + 1], "right") - 1
 
 
-def train_language_model(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
     """Learn from columns doc_id, text and lang, at most ``docs_per_language`` documents of each language.
 
     The sample is taken by a hash of the id, so it repeats. Null texts or languages teach nothing.
