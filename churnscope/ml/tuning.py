@@ -126,8 +126,13 @@ def tune(
     parallelism: int = 4,
     fold_col: str = "fold",
 ) -> TunedModel:
-    """Cross-validate ``family`` over its grid on ``train`` (which carries ``fold_col``)."""
-    pipeline, est = pipeline_for(family, columns)
+    """Cross-validate ``family`` over its grid on ``train`` (which carries ``fold_col``).
+
+    Filling and assembling features learn nothing, so they run once, ahead of the
+    parallel fits; the vectors are cached for these and released again. The tuned
+    model holds the feature stages and the classifier, and scores raw tables.
+    """
+    stages, est = feature_stages(columns), family.estimator()
     points = grid_points(family, preset)
     builder = ParamGridBuilder()
     for name, values in family.grid(preset):
@@ -138,7 +143,7 @@ def tune(
     maps = [by_key[tuple(sorted(point.items()))] for point in points]
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
     cv = CrossValidator(
-        estimator=pipeline,
+        estimator=est,
         estimatorParamMaps=maps,
         evaluator=evaluator,
         numFolds=family.folds,
@@ -146,10 +151,14 @@ def tune(
         parallelism=parallelism,
         seed=MODEL_SEED,
     )
-    cv_model: CrossValidatorModel = cv.fit(train)
+    vectors = PipelineModel(stages).transform(train).select("label", "features", fold_col).persist()
+    try:
+        cv_model: CrossValidatorModel = cv.fit(vectors)
+    finally:
+        vectors.unpersist()
     metrics = [float(m) for m in cv_model.avgMetrics]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    return TunedModel(family, cv_model.bestModel, points, metrics, best)
+    return TunedModel(family, PipelineModel([*stages, cv_model.bestModel]), points, metrics, best)
 
 
 def churn_probability(predictions: DataFrame) -> DataFrame:
@@ -169,16 +178,13 @@ def fit_family(
     preset: str = "full",
     seed: int = SPLIT_SEED,
     parallelism: int = 4,
+    columns: Sequence[str] = FEATURE_COLUMNS,
 ) -> tuple[TunedModel, DataFrame, DataFrame]:
-    """Tune on the 70% train users and return (tuned model, train rows, test rows).
-
-    The prepared table is persisted for the many fits; ``unpersist`` on the
-    returned train rows releases it.
-    """
-    prepared = prepare_training(table, family.folds, seed).persist()
+    """Tune on the 70% train users and return (tuned model, train rows, test rows)."""
+    prepared = prepare_training(table, family.folds, seed)
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
-    tuned = tune(train, family, preset, parallelism=parallelism)
+    tuned = tune(train, family, preset, columns, parallelism)
     return tuned, train, test
 
 

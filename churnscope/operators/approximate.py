@@ -18,7 +18,9 @@ from churnscope.config import DEFAULT_RULE, ChurnRule
 from churnscope.functions.encoders import utc_day
 from churnscope.functions.hashing import unit_interval_hash
 from churnscope.operators.labeling import aggregate_with_churn
-from churnscope.sources.schemas import LOG_COLUMNS
+
+# What names one event; repeats of a delivered row share it.
+EVENT_KEY = ("user_id", "session_id", "item_in_session", "ts_ms")
 
 # Relative standard deviation of the HyperLogLog++ sketches. 0.02 gives 4096
 # registers (a standard error of about 1.6%); 0.01 gives 16384 (about 0.8%).
@@ -106,7 +108,7 @@ def approx_page_churn_share(
     )
 
 
-def sample_events_flag(fraction: float, seed: int = 0, columns: Sequence[str] = LOG_COLUMNS) -> Column:
-    """True on a repeatable ``fraction`` of rows, chosen by a hash of the whole row and the seed."""
+def sample_events_flag(fraction: float, seed: int = 0, columns: Sequence[str] = EVENT_KEY) -> Column:
+    """True on a repeatable ``fraction`` of rows, chosen by a hash of what names an event and the seed."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
     return F.pmod(h, F.lit(1 << 30)) < F.lit(int(fraction * (1 << 30)))

@@ -154,23 +154,20 @@ def feature_matrix_from_blocks(
     clean: DataFrame,
     rule: ChurnRule = DEFAULT_RULE,
     pages: Sequence[str] = FEATURE_PAGES,
+    blocks: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """The same matrix built as separate feature blocks left-joined onto the user profile.
+    """The matrix of :func:`user_feature_matrix`, with the feature blocks that the caller already holds.
 
-    Equal to :func:`user_feature_matrix`, which computes all blocks in one
-    aggregate; this form suits callers that already hold some blocks. Every
-    block is keyed and hash-partitioned by user id, so the joins add no
-    exchange beyond the blocks' own.
+    ``blocks`` are tables keyed by ``user_id`` as the block functions above return
+    them. All features that they lack come from one aggregate over the log, whose
+    unused columns are pruned.
     """
-    songs = user_song_count(clean)
-    matrix = (
-        user_profile(clean, rule)
-        .join(user_length_stats(clean), "user_id", "left")
-        .join(songs, "user_id", "left")
-        .join(user_session_count(clean), "user_id", "left")
-        .join(user_page_pivot(clean, pages), "user_id", "left")
-    )
     names = check_page_columns(pages)
+    held = {c for block in blocks for c in block.columns if c != "user_id"}
+    rest = user_feature_matrix(clean, rule, pages, sort=False)
+    matrix = rest.select([c for c in rest.columns if c not in held])
+    for block in blocks:
+        matrix = matrix.join(block, "user_id", "left")
     return matrix.select(
         "user_id", "churn", "gender_code", "max_level", "avg_length", "max_length", "min_length",
         "songs_count", "session_count", *names,

@@ -1,8 +1,8 @@
 """Batch jobs: ETL, ingest, incremental merge, training, the churn study and scoring.
 
-Jobs read with declared schemas and write with overwrite semantics: each
-output is replaced in one job commit, so a rerun after a failure gives the
-same outputs and never duplicates rows. Outputs go below ``out_dir`` when
+Jobs read with declared schemas and write with overwrite semantics: a rerun
+after a failure gives the same outputs and never duplicates rows. An earlier
+output is removed before the new one is written. Outputs go below ``out_dir`` when
 given, else below a new folder in the session's shared checkpoint root.
 Intermediate results that are reused are either persisted (and released) or
 written and read back, never collected to the driver.
@@ -10,20 +10,24 @@ written and read back, never collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.config import DEFAULT_RULE, FEATURE_PAGES, ChurnRule
 from churnscope.functions.encoders import utc_day
 from churnscope.ml import metrics, prepare, store, tuning
 from churnscope.operators import cleaning, features, labeling, reports
 from churnscope.plans.tables import ACTIVITY_UPDATE, activity_log, feature_export
 from churnscope.session import work_folder
 from churnscope.sources.readers import read_activity_log, table_path
-from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA, FEATURE_TABLE_SCHEMA
+from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA, FEATURE_COLUMNS, FEATURE_TABLE_SCHEMA
 from churnscope.sources.writers import read_csv, write_csv, write_partitioned
 
 PARALLELISM = 8
+BROADCAST_PAIRS = 500_000  # (user, song) pairs: a few tens of megabytes
 
 TIER_SCHEMA = T.StructType(
     [T.StructField("churn", T.IntegerType()), T.StructField("user_id", T.StringType()), T.StructField("level", T.StringType())]
@@ -52,6 +56,8 @@ def run_etl(
     songs_path: str,
     matrix_path: str,
     fmt: str = "parquet",
+    rule: ChurnRule = DEFAULT_RULE,
+    pages: Sequence[str] = FEATURE_PAGES,
 ) -> DataFrame:
     """Raw log -> tier membership, page share, song count reports and the feature matrix.
 
@@ -59,20 +65,22 @@ def run_etl(
     one persisted (user, page, level) roll-up that already carries the churn
     flag; the matrix is one aggregate; the song report is read from the
     written matrix. All four outputs are CSV with a header, replaced on rerun.
-    Returns the matrix as written, sorted by user id.
+    ``rule`` says which events label a user, ``pages`` which pages are counted as
+    features. Returns the matrix as written, sorted by user id.
     """
     log = read_activity_log(spark, log_path, fmt)
     clean = cleaning.clean_events(log)
 
-    rollup = labeling.aggregate_with_churn(clean, ["page", "level"], [F.count(F.lit(1)).alias("n")]).persist()
+    rollup = labeling.aggregate_with_churn(clean, ["page", "level"], [F.count(F.lit(1)).alias("n")], rule).persist()
     try:
         write_csv(rollup.select("churn", "user_id", "level").distinct(), tier_path)
         write_csv(reports.page_share_from_user_pages(rollup), page_path)
     finally:
         rollup.unpersist()
 
-    write_csv(features.user_feature_matrix(clean), matrix_path)
-    matrix = read_csv(spark, matrix_path, FEATURE_TABLE_SCHEMA)
+    built = features.user_feature_matrix(clean, rule, pages)
+    write_csv(built, matrix_path)
+    matrix = read_csv(spark, matrix_path, built.schema)
     songs = matrix.where(F.col("songs_count").isNotNull()).select("churn", F.col("songs_count").alias("songs"))
     write_csv(songs, songs_path)
     return matrix.orderBy("user_id")
@@ -181,6 +189,20 @@ class MatrixStore:
         )
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").where(F.col("part") < before).drop("part")
 
+    def _new_pairs(self, name: str, version: int, delivered: DataFrame) -> DataFrame:
+        """The distinct delivered pairs that no earlier delivery has stored.
+
+        Stored pairs are first reduced to those delivered again, which are no more
+        than were delivered. Up to ``BROADCAST_PAIRS`` of these go to every task, and
+        the history is read but not shuffled; beyond that, both sides are.
+        """
+        staged = f"{self.root}/delivered/{name}/v={version}"
+        delivered.distinct().write.mode("overwrite").parquet(staged)
+        pairs = self.spark.read.schema(delivered.schema).parquet(staged)
+        small = pairs.count() <= BROADCAST_PAIRS
+        known = self._pairs(name, version).join(F.broadcast(pairs) if small else pairs, pairs.columns, "left_semi")
+        return pairs.join(F.broadcast(known) if small else known, pairs.columns, "left_anti")
+
     def _write_version(self, version: int, partials: DataFrame, songs: DataFrame, sessions: DataFrame) -> None:
         songs.write.mode("overwrite").parquet(f"{self.root}/songs/part={version}")
         sessions.write.mode("overwrite").parquet(f"{self.root}/sessions/part={version}")
@@ -189,8 +211,13 @@ class MatrixStore:
         features.matrix_from_partials(users).write.mode("overwrite").parquet(self.version_path(version))
 
     def initialise(self, base_path: str, name: str = "base") -> None:
-        """Build version 0 from the base log, unless the store already has it."""
-        if self.ledger():
+        """Build version 0 from the base log, unless the store already has it.
+
+        A store that was built from another log is an error.
+        """
+        if entries := self.ledger():
+            if entries[0][1] != base_path:
+                raise ValueError(f"the store was built from {entries[0][1]}, not from {base_path}")
             return
         clean = cleaning.clean_events(read_activity_log(self.spark, base_path))
         songs = clean.where(F.col("song").isNotNull()).select("user_id", "song").distinct()
@@ -202,8 +229,7 @@ class MatrixStore:
         """Merge the delivery at ``path`` once; returns False if it was merged before.
 
         New pairs are the delivery's distinct (user, song) and (user, session)
-        pairs not stored yet (an anti join whose small side adaptive execution
-        broadcasts when it measures it small). The delivery's partials and the
+        pairs not stored yet (see :meth:`_new_pairs`). The delivery's partials and the
         new pair counts are unioned with the stored partials and re-aggregated
         per user, so users absent from the delivery keep their rows.
         """
@@ -212,14 +238,8 @@ class MatrixStore:
             return False
         version = entries[-1][2] + 1
         new_rows = cleaning.clean_events(read_activity_log(self.spark, path))
-        songs = (
-            new_rows.where(F.col("song").isNotNull()).select("user_id", "song").distinct()
-            .join(self._pairs("songs", version), ["user_id", "song"], "left_anti")
-        )
-        sessions = (
-            new_rows.select("user_id", "session_id").distinct()
-            .join(self._pairs("sessions", version), ["user_id", "session_id"], "left_anti")
-        )
+        songs = self._new_pairs("songs", version, new_rows.where(F.col("song").isNotNull()).select("user_id", "song"))
+        sessions = self._new_pairs("sessions", version, new_rows.select("user_id", "session_id"))
         # Pairs are written first and read back, so the counts below use exactly the stored pairs.
         songs.write.mode("overwrite").parquet(f"{self.root}/songs/part={version}")
         sessions.write.mode("overwrite").parquet(f"{self.root}/sessions/part={version}")
@@ -239,11 +259,22 @@ class MatrixStore:
         return True
 
 
-def incremental_update_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the later delivery into the stored matrix of the activity log."""
+def incremental_update_job(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    delivery_path: str | None = None,
+    delivery: str | None = None,
+) -> DataFrame:
+    """Merge a later delivery into the stored matrix of the activity log.
+
+    Each delivery is merged once. It is known by ``delivery``, by default its path;
+    without ``delivery_path``, it is the folder's own later delivery.
+    """
+    path = delivery_path or table_path(tables_dir, ACTIVITY_UPDATE)
     matrix_store = MatrixStore(spark, _out(spark, store_dir, "incremental_update_job"))
     matrix_store.initialise(table_path(tables_dir, "activity_log"))
-    matrix_store.merge(ACTIVITY_UPDATE, table_path(tables_dir, ACTIVITY_UPDATE))
+    matrix_store.merge(delivery or path, path)
     return matrix_store.current().orderBy("user_id")
 
 
@@ -258,21 +289,25 @@ TRAINING_SCHEMA = T.StructType(
 )
 
 
-def run_training(spark: SparkSession, table: DataFrame, model_dir: str, preset: str = "quick") -> DataFrame:
-    """Train or load one model per family below ``model_dir`` and report test weighted F1."""
+def run_training(
+    spark: SparkSession, table: DataFrame, model_dir: str, preset: str = "quick", columns: Sequence[str] = FEATURE_COLUMNS
+) -> DataFrame:
+    """Train or load one model per family below ``model_dir`` and report test weighted F1.
+
+    ``columns`` are the features of ``table`` to learn from.
+    """
     rows = []
     for family in tuning.FAMILIES:
-        prepared = tuning.prepare_training(table, family.folds).persist()
+        prepared = tuning.prepare_training(table, family.folds)
         train = prepared.where(F.col("split") == "train")
         test = prepared.where(F.col("split") == "test")
 
         def fit(family=family, train=train):
-            return tuning.tune(train, family, preset, parallelism=PARALLELISM).model
+            return tuning.tune(train, family, preset, columns, PARALLELISM).model
 
         model, loaded = store.train_or_load(spark, f"{model_dir.rstrip('/')}/{family.name}", fit)
         score = metrics.evaluate_f1(store.score_with(model, test)).first()["weighted_f1"]
         rows.append((family.name, float(score), loaded))
-        prepared.unpersist()
     return spark.createDataFrame(rows, TRAINING_SCHEMA)
 
 
@@ -293,13 +328,13 @@ STUDY_SCHEMA = T.StructType(
 
 def churn_study_job(spark: SparkSession, tables_dir: str, preset: str = "full") -> DataFrame:
     """Raw log -> feature matrix -> three families tuned on their full grids, ranked by test F1."""
-    matrix = features.user_feature_matrix(cleaning.clean_events(activity_log(spark, tables_dir)), sort=False)
+    matrix = features.user_feature_matrix(cleaning.clean_events(activity_log(spark, tables_dir)), sort=False).persist()
     rows = []
     for family in tuning.FAMILIES:
-        tuned, train, test = tuning.fit_family(matrix, family, preset, parallelism=PARALLELISM)
+        tuned, _, test = tuning.fit_family(matrix, family, preset, parallelism=PARALLELISM)
         test_f1 = metrics.evaluate_f1(tuning.predict(tuned.model, test)).first()["weighted_f1"]
         rows.append((family.name, tuned.cv_f1, float(test_f1), tuned.best_params))
-        train.unpersist()
+    matrix.unpersist()
     order = Window.orderBy(F.col("test_f1").desc(), F.col("family"))
     return spark.createDataFrame(rows, STUDY_SCHEMA).withColumn("rank", F.row_number().over(order).cast("int"))
 

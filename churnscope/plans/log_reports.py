@@ -616,7 +616,9 @@ FROM clean GROUP BY ALL
 
 def join_feature_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature matrix assembled from its blocks by left joins on user id."""
-    return features.feature_matrix_from_blocks(cleaned_log(spark, tables_dir))
+    clean = cleaned_log(spark, tables_dir)
+    blocks = [features.user_page_pivot(clean), features.user_length_stats(clean)]
+    return features.feature_matrix_from_blocks(clean, blocks=blocks)
 
 
 def user_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:

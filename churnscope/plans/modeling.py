@@ -108,9 +108,7 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = feature_export(spark, tables_dir)
     tuned = []
     for family in tuning.FAMILIES:
-        model, train, _ = tuning.fit_family(table, family, "full", parallelism=PARALLELISM)
-        tuned.append(model)
-        train.unpersist()
+        tuned.append(tuning.fit_family(table, family, "full", parallelism=PARALLELISM)[0])
     return tuning.grid_score_frame(spark, tuned)
 
 
@@ -136,10 +134,9 @@ def _family_scores(spark: SparkSession, tables_dir: str, preset: str = "full") -
     table = feature_export(spark, tables_dir)
     rows = []
     for family in tuning.FAMILIES:
-        tuned, train, test = tuning.fit_family(table, family, preset, parallelism=PARALLELISM)
+        tuned, _, test = tuning.fit_family(table, family, preset, parallelism=PARALLELISM)
         m = metrics.evaluate_f1(_test_predictions(tuned, test)).first()
         rows.append((family.name, float(m["weighted_f1"]), float(m["accuracy"]), tuned.cv_f1, tuned.best_params))
-        train.unpersist()
     return rows
 
 
@@ -159,7 +156,7 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_path: str | None
     )
     # Load and score in a new session, reading the users again with the columns reversed.
     fresh = spark.newSession()
-    reloaded = store.load_model(path)
+    reloaded = store.load_model(path, fresh)
     table = feature_export(fresh, tables_dir)
     test_again = tuning.prepare_training(table, tuning.LOGISTIC_REGRESSION.folds).where(F.col("split") == "test")
     reversed_cols = test_again.select(*reversed(test_again.columns))
@@ -204,13 +201,12 @@ def model_selection_on_validation(spark: SparkSession, tables_dir: str, preset:
     table = feature_export(spark, tables_dir)
     rows = []
     for family in tuning.FAMILIES:
-        prepared = tuning.prepare_training(table, family.folds, train_percent=60, validation_percent=20).persist()
+        prepared = tuning.prepare_training(table, family.folds, train_percent=60, validation_percent=20)
         train = prepared.where(F.col("split") == "train")
         tuned = tuning.tune(train, family, preset, parallelism=PARALLELISM)
         val = metrics.evaluate_f1(tuning.predict(tuned.model, prepared.where(F.col("split") == "validation"))).first()
         tst = metrics.evaluate_f1(tuning.predict(tuned.model, prepared.where(F.col("split") == "test"))).first()
         rows.append((family.name, float(val["weighted_f1"]), float(tst["weighted_f1"])))
-        prepared.unpersist()
     winner = sorted(rows, key=lambda r: (-r[1], r[0]))[0][0]
     df = spark.createDataFrame(rows, SELECTION_SCHEMA)
     return df.withColumn("winner", F.col("family") == F.lit(winner))

@@ -6,20 +6,25 @@ with an available-now trigger, then returns the final result. State,
 checkpoints and outputs live below ``root`` when given, else below a new
 folder in the session's shared checkpoint root. Calling a function again
 with the same ``root`` restarts from the checkpoints and processes only new
-files.
+files. All files found go into one micro-batch; ``max_files_per_trigger`` or
+``max_bytes_per_trigger`` cut a large backlog into several.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from churnscope.ml import store
 from churnscope.plans.jobs import train_scoring_model
 from churnscope.plans.tables import feature_export
 from churnscope.session import work_folder
+from churnscope.sources.schemas import FEATURE_TABLE_SCHEMA
 from churnscope.streaming import aggregates, alerts, ingest, scoring
 from churnscope.operators.cleaning import clean_events
-from churnscope.streaming.common import log_stream, read_latest, run_to_end
+from churnscope.streaming.common import compact_changelog, log_stream, read_latest, run_to_end
+
+BATCHES_PER_SNAPSHOT = 50
 
 
 def log_source(tables_dir: str, with_update: bool = False) -> str:
@@ -32,65 +37,72 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root.rstrip("/") if root else work_folder(spark, name)
 
 
-def streaming_log_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def _compacted(spark: SparkSession, log: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The latest rows of a changelog, folded into a snapshot after every so many batches."""
+    compact_changelog(spark, log, keys, schema, BATCHES_PER_SNAPSHOT)
+    return read_latest(spark, log, keys, schema)
+
+
+def streaming_log_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """Ingest both log deliveries as a stream into a date-partitioned table and a quarantine."""
     out = _root(spark, root, "streaming_log_ingest")
     run_to_end(
         ingest.start_ingest(
             spark, log_source(tables_dir, True), f"{out}/events", f"{out}/quarantine", f"{out}/checkpoint",
-            max_files_per_trigger=1,
+            **limits,
         )
     )
     return ingest.read_ingested(spark, f"{out}/events")
 
 
-def _run_report(spark: SparkSession, report, source: str, out: str) -> DataFrame:
-    stream = log_stream(spark, source, 1)
+def _run_report(spark: SparkSession, report, source: str, out: str, **limits) -> DataFrame:
+    stream = log_stream(spark, source, **limits)
     run_to_end(report.start(spark, stream, out))
     return report.result(spark, stream, out)
 
 
-def streaming_feature_matrix(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_feature_matrix(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """The feature matrix maintained from the streamed log."""
     out = _root(spark, root, "streaming_feature_matrix")
-    run_to_end([aggregates.start_feature_matrix(spark, log_stream(spark, log_source(tables_dir), 1), out)])
+    run_to_end([aggregates.start_feature_matrix(spark, log_stream(spark, log_source(tables_dir), **limits), out)])
+    compact_changelog(spark, f"{out}/log", ["user_id"], FEATURE_TABLE_SCHEMA, BATCHES_PER_SNAPSHOT)
     return aggregates.read_feature_matrix(spark, out)
 
 
-def streaming_page_churn_share(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_page_churn_share(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """The page share report maintained from the streamed log."""
     out = _root(spark, root, "streaming_page_churn_share")
-    return _run_report(spark, aggregates.page_churn_share_report(), log_source(tables_dir), out)
+    return _run_report(spark, aggregates.page_churn_share_report(), log_source(tables_dir), out, **limits)
 
 
-def streaming_daily_page_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_daily_page_counts(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """Events and distinct users per UTC day and page from the streamed log."""
     out = _root(spark, root, "streaming_daily_page_counts")
-    stream = aggregates.daily_page_counts_stream(clean_events(log_stream(spark, log_source(tables_dir), 1)))
+    stream = aggregates.daily_page_counts_stream(clean_events(log_stream(spark, log_source(tables_dir), **limits)))
     run_to_end([aggregates.start_changelog(stream, "daily_page_counts", out)])
-    return read_latest(spark, f"{out}/log", ["day", "page"], aggregates.DAILY_PAGE_COUNTS_SCHEMA)
+    return _compacted(spark, f"{out}/log", ["day", "page"], aggregates.DAILY_PAGE_COUNTS_SCHEMA)
 
 
-def streaming_session_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_session_summary(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """Per-session summaries from the streamed log; late rows extend their session."""
     out = _root(spark, root, "streaming_session_summary")
-    stream = aggregates.session_summary_stream(clean_events(log_stream(spark, log_source(tables_dir), 1)))
+    stream = aggregates.session_summary_stream(clean_events(log_stream(spark, log_source(tables_dir), **limits)))
     run_to_end([aggregates.start_changelog(stream, "session_summary", out)])
-    return read_latest(spark, f"{out}/log", ["user_id", "session_id"], aggregates.SESSION_SUMMARY_SCHEMA)
+    return _compacted(spark, f"{out}/log", ["user_id", "session_id"], aggregates.SESSION_SUMMARY_SCHEMA)
 
 
-def streaming_churn_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_churn_alerts(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """One alert per churned user over both streamed log deliveries."""
     out = _root(spark, root, "streaming_churn_alerts")
-    run_to_end([alerts.start_alerts(spark, log_stream(spark, log_source(tables_dir, True), 1), out)])
+    run_to_end([alerts.start_alerts(spark, log_stream(spark, log_source(tables_dir, True), **limits), out)])
     return alerts.read_alerts(spark, out)
 
 
-def streaming_churn_scoring(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def streaming_churn_scoring(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
     """Scores of every user, kept current with a saved model as the log streams in."""
     out = _root(spark, root, "streaming_churn_scoring")
     model_path = f"{out}/model"
     if not store.model_is_saved(spark, model_path):
         store.save_model(train_scoring_model(feature_export(spark, tables_dir)), model_path)
-    run_to_end([scoring.start_scoring(spark, log_stream(spark, log_source(tables_dir), 1), model_path, out)])
+    run_to_end([scoring.start_scoring(spark, log_stream(spark, log_source(tables_dir), **limits), model_path, out)])
     return scoring.read_scores(spark, out)

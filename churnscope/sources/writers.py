@@ -6,7 +6,9 @@ task; ``single_file=True`` coalesces to one part for small reports only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,19 +28,42 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+NULL_TOKEN = r"\N"
+# Text in CSV: a line break in a value would end its row, so it is written as two
+# characters, and the backslash too, which leaves \N free to mean NULL.
+ESCAPES = (("\\", r"\s"), ("\n", r"\n"), ("\r", r"\r"))
+
+
+def _replace_text(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Replace each pair's first string by its second in every text column, in order."""
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+
+    def replaced(name: str) -> Column:
+        column = F.col(f"`{name}`")
+        for old, new in pairs:
+            column = F.replace(column, F.lit(old), F.lit(new))
+        return column.alias(name)
+
+    return df.select(*[replaced(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as a CSV folder with a header, replacing earlier output.
 
-    NULLs are written as empty fields and empty strings as quoted "" so that a
-    read-back under the declared schema returns both unchanged.
+    Text keeps its outer blanks, line breaks and backslashes are escaped, NULL is
+    ``\\N`` and an empty string is a quoted "", so that :func:`read_csv` returns
+    every value unchanged and each row stays on one line.
     """
-    out = _csv_ready(df)
+    out = _replace_text(_csv_ready(df), ESCAPES)
     if single_file:
         out = out.coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", "true")
+        .option("nullValue", NULL_TOKEN)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
         .csv(path)
     )
@@ -46,20 +71,23 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` under a declared schema."""
-    return (
+    table = (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", NULL_TOKEN)
+        .option("emptyValue", "")
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return _replace_text(table, [(new, old) for old, new in reversed(ESCAPES)])
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing earlier output.
 
-    The whole output is replaced in one job commit, so a rerun after a failure
-    neither loses nor duplicates rows. Input that arrives roughly in time order
+    A rerun after a failure neither loses nor duplicates rows; until it has
+    finished, the output may be missing, as the earlier one is removed first. Input that arrives roughly in time order
     gives each task few partition values, so no shuffle is needed before the
     write; Spark sorts each task's rows by partition value locally.
     """

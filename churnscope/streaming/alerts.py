@@ -23,30 +23,22 @@ ALERT_SCHEMA = T.StructType(
 
 
 def alert_writer(spark: SparkSession, root: str):
-    """``foreachBatch`` function: write alerts for users not alerted in an earlier batch.
+    """``foreachBatch`` function: alert each user once, when their first cancellation arrives.
 
-    Within a batch a user's alert carries the least qualifying time. Earlier
-    alerts are read back from the alert log (batches before this one only), so
-    a replayed batch rewrites exactly its own alerts. A later batch writes a
-    row for an alerted user only if it brings a strictly earlier cancellation,
-    which the final table then uses.
+    The alert log gets one row per user, with the least time of that batch. Each
+    batch's least times also go to a table of their own, since a cancellation that
+    arrives later may be earlier; :func:`read_alerts` takes the least of them. Only
+    batches before this one are read back, so a replayed batch rewrites its own rows.
     """
     root = root.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("user_id").agg(F.min("ts_ms").alias("cancel_ms"))
+        firsts.write.mode("overwrite").parquet(f"{root}_times/{BATCH_COL}={batch_id}")
         if path_exists(spark, root):
             full = T.StructType(ALERT_SCHEMA.fields + [T.StructField(BATCH_COL, T.LongType())])
-            prior = (
-                spark.read.schema(full)
-                .parquet(root)
-                .where(F.col(BATCH_COL) < F.lit(batch_id))
-                .groupBy("user_id")
-                .agg(F.min("cancel_ms").alias("_prior"))
-            )
-            firsts = firsts.join(prior, "user_id", "left").where(
-                F.col("_prior").isNull() | (F.col("cancel_ms") < F.col("_prior"))
-            )
+            alerted = spark.read.schema(full).parquet(root).where(F.col(BATCH_COL) < F.lit(batch_id)).select("user_id")
+            firsts = firsts.join(alerted, "user_id", "left_anti")
         alerts = firsts.select("user_id", "cancel_ms", event_datetime(F.col("cancel_ms")).alias("cancel_time"))
         alerts.write.mode("overwrite").parquet(f"{root}/{BATCH_COL}={batch_id}")
 
@@ -75,7 +67,7 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/alerts"
     if not path_exists(spark, path):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    log = spark.read.schema(ALERT_SCHEMA).parquet(path)
-    return log.groupBy("user_id").agg(F.min("cancel_ms").alias("cancel_ms")).select(
+    times = spark.read.schema(ALERT_SCHEMA).parquet(f"{path}_times")
+    return times.groupBy("user_id").agg(F.min("cancel_ms").alias("cancel_ms")).select(
         "user_id", "cancel_ms", event_datetime(F.col("cancel_ms")).alias("cancel_time")
     )

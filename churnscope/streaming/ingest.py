@@ -24,10 +24,11 @@ def start_ingest(
     quarantine_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: str | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the two ingest queries (valid rows and quarantine) over the files at ``source``."""
-    stream = log_stream(spark, source, max_files_per_trigger)
+    stream = log_stream(spark, source, max_files_per_trigger, max_bytes_per_trigger)
     valid = clean_events(stream).withColumn("event_date", utc_day(F.col("ts_ms")))
     queries = []
     for name, df, path, parts in (

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from churnscope.config import DOWNGRADE_RULE, FEATURE_PAGES
+from churnscope.ml import store
+from churnscope.operators import features
 from churnscope.plans import jobs, log_reports, tables
-from churnscope.sources.writers import read_csv
+from churnscope.sources.writers import read_csv, write_csv
 from tests.compare import same_rows, spark_rows
 
 
@@ -97,10 +102,64 @@ def test_two_deliveries_merge_in_turn(spark, sf001, scratch):
     first, second = os.path.join(scratch, "first.parquet"), os.path.join(scratch, "second.parquet")
     pq.write_table(update.slice(0, half), first)
     pq.write_table(update.slice(half), second)
-    matrix_store = jobs.MatrixStore(spark, os.path.join(scratch, "store"))
-    matrix_store.initialise(os.path.join(sf001, "activity_log.parquet"))
-    assert matrix_store.merge("first", first) and matrix_store.merge("second", second)
-    assert not matrix_store.merge("first", first)
+    root = os.path.join(scratch, "store")
+    for path in (first, second, first):
+        jobs.incremental_update_job(spark, sf001, root, delivery_path=path)
+    matrix_store = jobs.MatrixStore(spark, root)
+    assert len(matrix_store.ledger()) == 3
+    with pytest.raises(ValueError, match="built from"):
+        matrix_store.initialise(first)
     union = tables.activity_log(spark, sf001).unionByName(tables.activity_log(spark, sf001, tables.ACTIVITY_UPDATE))
     want = spark_rows(features.user_feature_matrix(cleaning.clean_events(union)))
     assert same_rows(spark_rows(matrix_store.current()), want)
+
+
+def test_small_delivery_leaves_the_history_in_place(spark, sf0001, scratch):
+    jobs.incremental_update_job(spark, sf0001, scratch)
+    matrix_store = jobs.MatrixStore(spark, scratch)
+    delivered = tables.cleaned_log(spark, sf0001, tables.ACTIVITY_UPDATE).where("song is not null").select("user_id", "song")
+    new = matrix_store._new_pairs("songs", 2, delivered)
+    assert new.count() == 0
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_csv_keeps_every_text(spark, scratch):
+    # Made-up texts that CSV readers tend to change.
+    texts = [" ", " a", "b ", "", None, 'say "hi"', "a,b", "back\\slash \\n \\N \\s", "\\N", "line\nbreak\r\nend\n", "#x", "'", '"', "\t", "é\U0001f600"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    write_csv(df, f"{scratch}/csv")
+    assert dict(read_csv(spark, f"{scratch}/csv", df.schema).collect()) == dict(enumerate(texts))
+
+
+def test_training_on_another_label_and_page(spark, sf001, scratch):
+    pages = (*FEATURE_PAGES, "Cancel")
+    matrix = jobs.run_etl(spark, os.path.join(sf001, "activity_log.parquet"), *[f"{scratch}/{k}" for k in "abcd"], rule=DOWNGRADE_RULE, pages=pages)
+    columns = [c for c in matrix.columns if c not in ("user_id", "churn", "page_submit_downgrade")]
+    assert "page_cancel" in columns
+    assert {r.user_id for r in matrix.where("churn = 1").collect()} == {r.user_id for r in log_reports.downgraded_users(spark, sf001).collect()}
+    scores = jobs.run_training(spark, matrix, f"{scratch}/models", columns=columns).collect()
+    assert len(scores) == 3 and all(0 <= r.weighted_f1 <= 1 for r in scores)
+    model = store.load_model(f"{scratch}/models/decision_tree")
+    assert store.model_features(model) == columns
+
+
+def test_churn_study_ranks_and_releases(spark, sf0001):
+    rows = jobs.churn_study_job(spark, sf0001, preset="quick").collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3]
+    assert [r.test_f1 for r in rows] == sorted((r.test_f1 for r in rows), reverse=True)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_forecast_matrix_matches_sql(spark, sf001):
+    cutoff = 1775001600000
+    path = os.path.join(sf001, "activity_log.parquet")
+    want = duckdb.sql(f"""
+        WITH c AS (SELECT * FROM '{path}' WHERE user_id <> '' AND session_id IS NOT NULL),
+        x AS (SELECT *, coalesce(page = 'Cancellation Confirmation' AND level IN ('free', 'paid'), false) AS cancels FROM c)
+        SELECT user_id, max((cancels AND ts_ms >= {cutoff})::INT), count(DISTINCT song) FILTER (ts_ms < {cutoff}),
+               count(DISTINCT session_id) FILTER (ts_ms < {cutoff}), count(*) FILTER (page = 'NextSong' AND ts_ms < {cutoff})
+        FROM x GROUP BY user_id HAVING min(ts_ms) < {cutoff} AND NOT bool_or(cancels AND ts_ms < {cutoff})""").fetchall()
+    matrix = features.forecast_feature_matrix(tables.cleaned_log(spark, sf001), cutoff)
+    got = matrix.selectExpr("user_id", "churn", "coalesce(songs_count, 0)", "session_count", "page_next_song").collect()
+    assert sorted(map(tuple, got)) == sorted(want) and want

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnscope.ml import tuning
 from churnscope.plans import jobs, modeling
+from churnscope.plans.tables import feature_export
 
 
 def test_save_load_predictions_unchanged(spark, sf0001, scratch):
@@ -60,11 +62,19 @@ def test_one_winner_on_validation(spark, sf0001):
     assert winner.validation_f1 == max(r.validation_f1 for r in rows)
 
 
+def test_validation_winner_beats_predicting_retained(spark, sf001):
+    winner = modeling.model_selection_on_validation(spark, sf001, preset="quick").where("winner").first()
+    split = tuning.prepare_training(feature_export(spark, sf001), 3, train_percent=60, validation_percent=20).where("split = 'test'")
+    assert winner.test_f1 > jobs.metrics.evaluate_f1(split.withColumn("prediction", F.lit(0.0))).first().weighted_f1
+
+
 def test_fits_beat_predicting_retained(spark, sf001):
-    for fit in (modeling.fit_logistic_regression, modeling.fit_decision_tree):
+    forest = partial(modeling.fit_random_forest, preset="quick")
+    for fit in (forest, modeling.fit_logistic_regression, modeling.fit_decision_tree):
         predictions = fit(spark, sf001)
         score = jobs.metrics.evaluate_f1(predictions).first().weighted_f1
         base = jobs.metrics.evaluate_f1(predictions.withColumn("prediction", F.lit(0.0))).first().weighted_f1
         assert score > base
         again = {r.user_id: r.prediction for r in fit(spark, sf001).collect()}
         assert again == {r.user_id: r.prediction for r in predictions.collect()}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

@@ -10,6 +10,7 @@ import pytest
 from churnscope.ml import store
 from churnscope.operators import features
 from churnscope.plans import jobs, log_reports, streams, tables
+from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA
 from tests.compare import same_rows, spark_rows
 
 
@@ -45,13 +46,13 @@ def test_feature_matrix_over_batches_and_restart(spark, sf001, landing, scratch)
     files = sorted(os.listdir(os.path.join(landing, "activity_log.parquet")))
     for f in files[:2]:
         os.link(os.path.join(landing, "activity_log.parquet", f), os.path.join(log_dir, f))
-    streams.streaming_feature_matrix(spark, partial, root).count()
+    streams.streaming_feature_matrix(spark, partial, root, max_files_per_trigger=1).count()
     for f in files[2:]:
         os.link(os.path.join(landing, "activity_log.parquet", f), os.path.join(log_dir, f))
-    after_restart = spark_rows(streams.streaming_feature_matrix(spark, partial, root))
+    after_restart = spark_rows(streams.streaming_feature_matrix(spark, partial, root, max_files_per_trigger=1))
     assert same_rows(after_restart, spark_rows(log_reports.user_feature_matrix(spark, sf001)))
     # Running again with nothing new changes nothing.
-    assert spark_rows(streams.streaming_feature_matrix(spark, partial, root)) == after_restart
+    assert spark_rows(streams.streaming_feature_matrix(spark, partial, root, max_files_per_trigger=1)) == after_restart
 
 
 @pytest.mark.parametrize(
@@ -63,14 +64,14 @@ def test_feature_matrix_over_batches_and_restart(spark, sf001, landing, scratch)
     ids=["page_share", "sessions"],
 )
 def test_reports_over_batches(spark, sf001, landing, scratch, stream_fn, batch_fn):
-    got = spark_rows(stream_fn(spark, landing, os.path.join(scratch, "state")))
+    got = spark_rows(stream_fn(spark, landing, os.path.join(scratch, "state"), max_files_per_trigger=1))
     assert same_rows(got, spark_rows(batch_fn(spark, sf001)))
 
 
 def test_ingest_restart_neither_loses_nor_duplicates(spark, sf001, landing, scratch):
     root = os.path.join(scratch, "ingest")
-    first = streams.streaming_log_ingest(spark, landing, root).count()
-    again = streams.streaming_log_ingest(spark, landing, root).count()
+    first = streams.streaming_log_ingest(spark, landing, root, max_files_per_trigger=1).count()
+    again = streams.streaming_log_ingest(spark, landing, root, max_files_per_trigger=1).count()
     assert first == again == jobs.log_ingest_job(spark, sf001).count()
 
 
@@ -81,9 +82,28 @@ def test_alerts_once_per_user(spark, sf001, scratch):
     assert spark_rows(streams.streaming_churn_alerts(spark, sf001, root)) == first
 
 
+def test_earlier_cancellation_that_arrives_later_keeps_one_alert(spark, scratch):
+    log = os.path.join(scratch, "activity_log.parquet")
+    row = dict.fromkeys(ACTIVITY_LOG_SCHEMA.fieldNames()) | {"user_id": "7", "session_id": 1, "page": "Cancellation Confirmation", "level": "paid"}
+    for ms in (2000, 1000, 3000):
+        rows = [tuple((row | {"ts_ms": ms}).values())]
+        spark.createDataFrame(rows, ACTIVITY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+        alerts = streams.streaming_churn_alerts(spark, scratch, os.path.join(scratch, "out"))
+    assert [r.cancel_ms for r in alerts.collect()] == [1000]
+    assert [r.cancel_ms for r in spark.read.parquet(os.path.join(scratch, "out", "alerts")).collect()] == [2000]
+
+
+def test_daily_page_counts_over_batches_and_restart(spark, sf001, landing, scratch):
+    root = os.path.join(scratch, "daily")
+    got = spark_rows(streams.streaming_daily_page_counts(spark, landing, root, max_files_per_trigger=1))
+    assert spark_rows(streams.streaming_daily_page_counts(spark, landing, root)) == got
+    clean = tables.cleaned_log(spark, sf001)
+    assert sum(r[2] for r in got) == clean.count() and len({r[:2] for r in got}) == len(got)
+
+
 def test_scoring_equals_batch_scoring(spark, sf001, landing, scratch):
     root = os.path.join(scratch, "scoring")
-    got = spark_rows(streams.streaming_churn_scoring(spark, landing, root))
+    got = spark_rows(streams.streaming_churn_scoring(spark, landing, root, max_files_per_trigger=1))
     matrix = features.user_feature_matrix(tables.cleaned_log(spark, sf001), sort=False)
     want = spark_rows(jobs.score_users(store.load_model(f"{root}/model"), matrix))
     assert same_rows(got, want)
@@ -94,6 +114,6 @@ def test_compacted_changelog_reads_the_same(spark, sf001, landing, scratch):
     from churnscope.streaming.common import compact_changelog, read_latest
 
     root = os.path.join(scratch, "matrix")
-    before = spark_rows(streams.streaming_feature_matrix(spark, landing, root))
+    before = spark_rows(streams.streaming_feature_matrix(spark, landing, root, max_files_per_trigger=1))
     assert compact_changelog(spark, f"{root}/log", ["user_id"], FEATURE_TABLE_SCHEMA) == 3
     assert spark_rows(read_latest(spark, f"{root}/log", ["user_id"], FEATURE_TABLE_SCHEMA)) == before
