@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import read_table
+from churnscope.llm.common import checkpointed, read_table
 
 # kind: (pattern, group that holds the value, least length of that value).
 BASE_KINDS = {
@@ -79,8 +79,7 @@ def value_ownership(candidates: DataFrame, example_owners: int = 5) -> DataFrame
 
 def judged_candidates(docs: DataFrame, **columns: str) -> tuple[DataFrame, DataFrame]:
     """All documents with their candidates, and one row per candidate with its ownership."""
-    # The exchange holds the small results, so texts are searched once for both uses.
-    found = find_candidates(docs, **columns).repartition("doc_id")
+    found = checkpointed(find_candidates(docs, **columns))  # small rows; texts are searched once for all uses
     spans = found.select("doc_id", F.explode("candidates").alias("span")).select("doc_id", "span.*")
     return found, spans.join(value_ownership(found), "value_hash")
 
