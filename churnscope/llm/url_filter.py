@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import read_table
+from churnscope.llm.common import checkpointed, read_table
 
 # (host, path, verdict): a rule fits the host with all its subdomains and every path that starts so.
 DEFAULT_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -48,6 +48,7 @@ def template_verdicts(labelled: DataFrame, depth: int, many: int, prior_weight:
         F.count("blocked").alias("known"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")
     ).withColumn("template", F.expr("cast(array() as array<string>)"))
     for level in range(depth):
+        shapes = checkpointed(shapes)  # one row per shape of path; each is used three times below
         segment = F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
         shapes = shapes.withColumn("segment", segment)
         branch = shapes.groupBy("host", "template", "segment").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
