@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import read_table, text_slices
+from churnscope.llm.common import read_table, text_slices, unsigned_hash
 
 LETTERS = re.compile(r"[^\W\d_]+")
 # First code points of script ranges: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic and
@@ -56,15 +56,26 @@ def gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(grams), starts, np.searchsorted(SCRIPT_STARTS, codes[starts + 1], "right") - 1
 
 
+def choose_labelled(labelled: DataFrame, docs_per_language: int) -> DataFrame:
+    """Ids of at most ``docs_per_language`` documents of each language, those with the least hash of the id.
+
+    Only about twice as many are ranked, however many there are. Texts are not read.
+    """
+    keyed = labelled.where("lang is not null").select("doc_id", "lang", unsigned_hash("doc_id").alias("hash"))
+    sizes = F.broadcast(keyed.groupBy("lang").agg(F.count("*").alias("n_docs")))  # the model has a column for each language, too
+    low = F.col("hash") / 2.0**63 <= (2 * docs_per_language + 50) / F.col("n_docs")
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    return keyed.join(sizes, "lang").where(low).withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language).select("doc_id", "lang")
+
+
 def train_language_model(labelled: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
     """Learn from columns doc_id, text and lang, at most ``docs_per_language`` documents of each language.
 
-    The sample is taken by a hash of the id, so it repeats. Null texts or languages teach nothing.
+    The sample is taken by a hash of the id, so it repeats. Documents without a language
+    are not in it, and null texts in it teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.where("lang is not null and text is not null")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
-    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    chosen = F.broadcast(choose_labelled(labelled, docs_per_language).distinct())  # bounded by the sample
+    sample = labelled.select("doc_id", "text", "lang").where("text is not null").join(chosen, ["doc_id", "lang"], "left_semi")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(frames, SLICE_CHARS):

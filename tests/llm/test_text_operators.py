@@ -106,6 +106,12 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in language_id.label_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_language_sample_is_bounded(spark):
+    docs = make_docs(spark, [None] * 3000, langs={i: "en" if i % 100 else "fr" for i in range(2990)})
+    chosen = language_id.choose_labelled(docs, 40).collect()
+    assert Counter(r.lang for r in chosen) == {"en": 40, "fr": 30} and len({r.doc_id for r in chosen}) == 70
+
+
 def test_language_accuracy_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = language_id.language_report(spark, sf001).where("held_out").join(docs, "doc_id").where("lang is not null")
