@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnscope.llm.common import read_table, text_slices
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|select|textarea|button|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|select|textarea|button|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|</?[a-zA-Z][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -140,7 +140,9 @@ def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
         elif not attributes.endswith("/"):
             outer = open_parts[-1][1] if open_parts else NO_PART
             named = {word for groups in NAME.findall(attributes) for word in re.split(r"[^a-z]+", "".join(groups).lower())}
-            heading = tag == "header" and outer == MAIN  # an article's own heading
+            if outer == MAIN:
+                named.discard("header")  # an article's own heading
+            heading = tag == "header" and outer == MAIN
             side = outer == SIDE or (tag in SIDE_TAGS and not heading) or (tag not in {"body", "html", *MAIN_TAGS} and bool(named & SIDE_WORDS))
             comment = tag in MAIN_TAGS and bool(named & {"comment", "comments", "reply"})
             open_parts.append((tag, SIDE if side or comment else MAIN if tag in MAIN_TAGS else outer))

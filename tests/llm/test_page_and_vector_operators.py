@@ -15,9 +15,11 @@ def test_main_text_leaves_out_surroundings(spark):
       <div class="ad">Buy now!</div><form><input name=q> Search here</form><p>Last words.</article>
       <section id="comments"><p>Great article, thanks!</section><aside>More</aside><footer>&copy; 2020</footer></body></html>"""
     rows = [(1, "u", page, 7), (2, None, None, 7), (3, "u", "", 7), (4, "u", "just some plain text without any markup in it, as long as a sentence", 7), (5, "u", "<p <a '", 7)]
+    rows.append((6, "u", "<head><title>T</title><meta name=a><body><main><div class='post-header'><h1>Heading</h1></div><p>Text of a page whose head is left open.</main>", 7))
     got = {r.page_id: r for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()}
     assert got[1].text == "A & B\nFirst bold text, second line.\nYes.\nLast words."
     assert [got[i].text for i in (2, 3, 5)] == ["", "", ""] and got[4].text == rows[3][2]
+    assert got[6].text == "Heading\nText of a page whose head is left open."
 
 
 def test_rules_come_before_learned_templates(spark):
