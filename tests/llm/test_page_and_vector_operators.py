@@ -49,6 +49,27 @@ def test_licences_and_look_alikes(spark):
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["Apache-2.0"], 4: ["unknown"], 5: [], 6: ["CC", "GPL"]}
 
 
+def test_licence_texts_and_wrapped_notices(spark):
+    mit = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    texts = {
+        mit: ["MIT"], bsd: ["BSD"], "The MIT License (MIT)": ["MIT"], "BSD 3-Clause License": ["BSD"], "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL"],
+        "Apache License": ["Apache-2.0"], "# Licensed under the GNU Lesser\n# General Public License, version 2.1.": ["LGPL"], "MIT License\nApache License 2.0\nBSD 3-Clause License": ["Apache-2.0", "BSD", "MIT"],
+        "Her driving licence\nis new.\n\nReleased under the\nMIT License.": ["MIT", "unknown"], "Use of the forms is permitted in source files.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
+    assert [got[i].families for i in range(len(texts))] == list(texts.values())
+    assert [s.line for s in got[0].statements] == [1, 3] and [s.line for s in got[8].statements] == [1, 4]
+
+
 def test_neighbours_match_brute_force(spark):
     made = np.random.default_rng(1).normal(size=(400, 20))
     made[50:90] = made[50]  # ties go to the smaller id
