@@ -1,9 +1,8 @@
 """Judge web addresses by rules and by a tree of path templates learned per host.
 
 Addresses with a known verdict label the tree. Per host, path segments that vary from
-page to page become wildcards, branches whose labels do not differ beyond chance are
-merged, and each template left is rejected if the smoothed share of blocked addresses
-in it is high. Rules on hosts and paths come first.
+page to page become wildcards, and a template is rejected if the share of blocked
+addresses in it, smoothed towards that of the branches above it, is high. Rules on hosts and paths come first.
 """
 
 from __future__ import annotations
@@ -39,36 +38,29 @@ def matching_rule(rules: tuple[tuple[str, str, str], ...]) -> Column:
     return rule
 
 
-def template_verdicts(labelled: DataFrame, depth: int, many: int, prior_weight: float, reject_at: float) -> DataFrame:
+def template_verdicts(labelled: DataFrame, depth: int, prior_weight: float, reject_at: float) -> DataFrame:
     """(host, shape, template, purity, rejected) of every shape of path, from columns host, shape and blocked.
 
-    ``shape`` is an array of path segments; ``blocked`` is null where no label is known.
+    ``shape`` is an array of at most ``depth`` path segments; ``blocked`` is null where no label is
+    known. Such pages add no evidence: they draw a template's rate towards that of the branches above.
     """
-    shapes = labelled.groupBy("host", "shape").agg(
-        F.count("blocked").alias("known"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad")
-    ).withColumn("template", F.expr("cast(array() as array<string>)"))
-    for level in range(depth):
-        shapes = checkpointed(shapes)  # one row per shape of path; each is used three times below
-        segment = F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
-        shapes = shapes.withColumn("segment", segment)
-        branch = shapes.groupBy("host", "template", "segment").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
-        parent = branch.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"), F.count("*").alias("branches"))
-        # A branch is merged into the wildcard if there are too many, or if its labels could come from all branches together.
-        share = F.try_divide(F.col("all_b"), F.col("all_n"))
-        spread = F.sqrt(F.try_divide(share * (1 - share), F.col("n")))
-        similar = F.abs(F.try_divide(F.col("b"), F.col("n")) - share) <= 2 * spread  # null without labels
-        names = branch.join(parent, ["host", "template"]).select(
-            "host", "template", "segment", F.when((F.col("branches") > many) | F.coalesce(similar, F.lit(False)), WILDCARD).otherwise(F.col("segment")).alias("name")
-        )
-        shapes = shapes.join(names, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.array("name"))).drop("name", "segment")
-    totals = shapes.groupBy("host", "template").agg(F.sum("known").alias("n"), F.sum("bad").alias("b"))
-    # Without labels, a template keeps the prior of one blocked address in ten.
-    purity = (F.col("b") + 0.1 * prior_weight) / (F.col("n") + prior_weight)
-    return shapes.select("host", "shape", "template").join(totals.select("host", "template", purity.alias("purity")), ["host", "template"]).withColumn("rejected", F.col("purity") >= reject_at)
+    shapes = checkpointed(labelled.groupBy("host", "shape").agg(
+        F.count("blocked").alias("known"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"), F.count("*").alias("pages")
+    ))
+    above = F.transform(F.sequence(F.lit(0), F.lit(depth - 1)), lambda n: F.when((n == 0) | (n < F.size("shape")), F.slice("shape", 1, n)))
+    placed = shapes.select("*", F.explode(F.filter(above, lambda x: x.isNotNull())).alias("branch"))
+    # Rules that label all of a shape say nothing about the paths beside it.
+    votes = placed.where("known < pages").groupBy("host", "branch").agg(F.sum(F.col("bad") / F.col("pages")).alias("bad_shapes"), F.count("*").alias("shapes"))
+    path = F.array_sort(F.collect_list(F.struct(F.size("branch").alias("level"), F.coalesce("bad_shapes", F.lit(0.0)).alias("bad"), F.coalesce("shapes", F.lit(0)).alias("n"))))
+    found = placed.join(votes, ["host", "branch"], "left").groupBy("host", "shape", "known", "bad", "pages").agg(path.alias("path"))
+    # Without any evidence, one address in ten is taken to be blocked.
+    rate = F.aggregate("path", F.lit(0.1), lambda rate, x: (x["bad"] + prior_weight * rate) / (x["n"] + prior_weight))
+    purity = (F.col("bad") + (prior_weight + F.col("pages") - F.col("known")) * F.col("rate")) / (F.col("pages") + prior_weight)
+    return found.withColumn("rate", rate).select("host", "shape", F.col("shape").alias("template"), purity.alias("purity"), (purity >= reject_at).alias("rejected"))
 
 
 def judge_urls(
-    pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = DEFAULT_RULES, depth: int = 3, many: int = 50, prior_weight: float = 5.0, reject_at: float = 0.6
+    pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = DEFAULT_RULES, depth: int = 3, prior_weight: float = 5.0, reject_at: float = 0.6
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, template, purity) of every row of ``pages`` (page_id, url).
 
@@ -81,7 +73,7 @@ def judge_urls(
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")).select(
         "*", F.transform(segments, lambda s: F.when(s.rlike(VARIABLE), WILDCARD).otherwise(s)).alias("shape"), rule["rule"].alias("rule"), rule["verdict"].alias("ruled")
     )
-    learned = template_verdicts(parsed.select("host", "shape", (F.col("ruled") == "block").alias("blocked")), depth, many, prior_weight, reject_at)
+    learned = template_verdicts(parsed.select("host", "shape", (F.col("ruled") == "block").alias("blocked")), depth, prior_weight, reject_at)
     return parsed.join(learned, ["host", "shape"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"),
         F.array_join("template", "/").alias("template"), "purity",

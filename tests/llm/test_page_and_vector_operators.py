@@ -36,11 +36,25 @@ def test_rules_come_before_learned_templates(spark):
 
 def test_templates_learn_from_labels(spark):
     rows = [("h", ["spam", "*"], True)] * 30 + [("h", ["news", "*"], False)] * 30 + [("h", [f"t{k}", "*"], None) for k in range(3)]
-    learned = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"), 2, 50, 5.0, 0.6)
+    learned = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"), 2, 5.0, 0.6)
     got = {r.shape[0]: r.rejected for r in learned.collect()}
     assert got == {"spam": True, "news": False, "t0": False, "t1": False, "t2": False}
 
 
+def test_clean_pages_pass_on_hosts_of_any_size(spark):
+    for sections in (1, 51):
+        urls = [f"http://example.com/de/{k}" for k in range(10)] + [f"http://example.com/s{'x' * k}/1" for k in range(min(sections, 20))]
+        urls += [f"http://example.com/t{'y' * (k % 20)}{'z' * (k // 20)}/1" for k in range(sections)] + ["http://example.com/2024/17", "http://example.com/de"]
+        judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+        assert len(judged) == len(urls) and all((r.verdict == "block") == (r.page_id < 10) for r in judged)
+
+
+def test_partly_blocked_templates_decide_for_their_other_pages(spark):
+    rows = [("h", ["blog", "*"], True)] * 30 + [("h", ["blog", "*"], None)] * 5 + [("h", ["shop", "*"], True)] * 5 + [("h", ["shop", "*"], None)] * 30 + [("h", [], None)]
+    learned = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"), 2, 5.0, 0.6)
+    assert {tuple(r.shape): r.rejected for r in learned.collect()} == {("blog", "*"): True, ("shop", "*"): False, (): False}
+
+
 def test_licences_and_look_alikes(spark):
     texts = [None, "", "Text.\nReleased under the MIT License.\nMore", "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0.", "He lost his driving licence in the snow.", "no term",
              "This work is licensed under the GNU General Public License, version 2.\nLicensed under CC BY-NC 3.0."]
