@@ -3,7 +3,8 @@
 A page is read as a list of text blocks. Each is described by its number of words and
 the share of them in links, the same of its neighbours, and the kind of page part it
 stands in. A decision tree, trained on the small labelled table below, tells text from
-menus, notices and other surroundings.
+menus, notices and other surroundings. A form or a class word only marks a part: it is
+taken for surroundings if most of the page's text stands in fewer marked parts.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ MARKUP = re.compile(
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Page parts by tag, and by the words in their class, id or role.
-MAIN_TAGS, SIDE_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
+MAIN_TAGS, SIDE_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "menu", "dialog"}
 SIDE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo promoted related reply replies share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+AFTER_WORDS = set("comment comments disqus promoted related replies reply sponsored".split())  # surroundings wherever they follow text
 VOID = set("area base br col embed hr img input link meta source track wbr p li td th tr dt dd option".split())  # no part of their own, or often left open
-NO_PART, MAIN, SIDE = 0, 1, 2
+NO_PART, MAIN, SIDE, AFTER = 0, 1, 2, 3
 
 # Labelled blocks: part (0 none, 1 article, 2 surroundings); words and link share of the
 # block, of the one before and of the one after; 1 if the block is main text.
@@ -102,15 +104,21 @@ def decide(tree: tuple | bool, row: tuple) -> bool:
 def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
     """The text blocks of a page in order: page part, words, share of words in links, text."""
     blocks: list[tuple[int, int, float, str]] = []
-    open_parts: list[tuple[str, int]] = []
+    marked: list[int] = []  # of each block, the marked parts around it
+    open_parts: list[tuple[str, int, int]] = []
+    text_seen = False
     texts: list[str] = []
     linked, links = [], 0
 
     def close_block() -> None:
+        nonlocal text_seen
         words = " ".join(unescape("".join(texts)).split())
         if words:
             n, own = words.count(" ") + 1, len(unescape(" ".join(linked)).split())
-            blocks.append((open_parts[-1][1] if open_parts else NO_PART, n, min(1.0, own / n), words))
+            part, marks = open_parts[-1][1:] if open_parts else (NO_PART, 0)
+            blocks.append((part, n, min(1.0, own / n), words))
+            marked.append(marks)
+            text_seen |= own < n / 2 and (part == MAIN or part == NO_PART and n >= (40 if marks else 20))
         texts.clear()
         linked.clear()
 
@@ -138,17 +146,29 @@ def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
             if opened is not None:
                 del open_parts[opened:]
         elif not attributes.endswith("/"):
-            outer = open_parts[-1][1] if open_parts else NO_PART
+            outer, marks = open_parts[-1][1:] if open_parts else (NO_PART, 0)
             named = {word for groups in NAME.findall(attributes) for word in re.split(r"[^a-z]+", "".join(groups).lower())}
             if outer == MAIN:
                 named.discard("header")  # an article's own heading
             heading = tag == "header" and outer == MAIN
-            side = outer == SIDE or (tag in SIDE_TAGS and not heading) or (tag not in {"body", "html", *MAIN_TAGS} and bool(named & SIDE_WORDS))
-            comment = tag in MAIN_TAGS and bool(named & {"comment", "comments", "reply"})
-            open_parts.append((tag, SIDE if side or comment else MAIN if tag in MAIN_TAGS else outer))
+            if outer == AFTER or (text_seen and tag not in {"body", "html"} and named & AFTER_WORDS):
+                outer = AFTER
+            elif tag == "article" and outer == SIDE:
+                outer, marks = NO_PART, 1  # a teaser, or the text after a part left open
+            elif tag in MAIN_TAGS:
+                outer, marks = MAIN, marks if outer == MAIN else 0
+            elif tag in SIDE_TAGS and not heading:
+                outer = SIDE
+            elif tag == "form" or (tag not in {"body", "html"} and named & SIDE_WORDS):
+                marks += 1
+            open_parts.append((tag, outer, marks))
     add(html[at:])
     close_block()
-    return blocks
+    unlinked = [0.0] * (max(marked, default=0) + 1)
+    for (part, n, share, _), marks in zip(blocks, marked, strict=True):
+        unlinked[marks] += n * (1 - share) if part < SIDE else 0
+    usual = unlinked.index(max(unlinked))
+    return [(SIDE if marks > usual else min(part, SIDE), *rest) for (part, *rest), marks in zip(blocks, marked, strict=True)]
 
 
 def main_text(html: str, tree: tuple | bool) -> str:

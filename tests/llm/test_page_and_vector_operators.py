@@ -22,6 +22,18 @@ def test_main_text_leaves_out_surroundings(spark):
     assert got[6].text == "Heading\nText of a page whose head is left open."
 
 
+def test_articles_inside_marked_parts_are_kept():
+    rows = np.array([line.split() for line in html_text.LABELLED_BLOCKS.split("\n") if line], float)
+    tree = html_text.grow_tree(rows[:, :-1], rows[:, -1])
+    first, second = "A long sentence of the article that goes on for a while. " * 4, "Another sentence of the same article, also of some length. " * 3
+    text, want = f"<p>{first}</p><div class='ad'>Buy now!</div><p>{second}</p>", f"{first.strip()}\n{second.strip()}"
+    comments = "<section class='comments'><article><p>" + "I do not agree with this at all. " * 30 + "</article></section>"
+    for page in ("<form>{}</form>", "<div class='content-with-sidebar'><article>{}</article></div>", "<div class='content-with-sidebar'>{}</div>", "<header>Name<article>{}</article>",
+                 "<form><main>{}</main></form>", "<div class='comments-open'><article>{}</article></div>", "<article>{}</article>"):
+        assert html_text.main_text(page.format(text), tree) == want, page
+        assert html_text.main_text(f"<nav><a href='/'>Home</a></nav>{page.format(text)}</header>{comments}", tree) == want, page
+
+
 def test_rules_come_before_learned_templates(spark):
     urls = {
         1: ("https://A.example.NET/en/1?x", "a.example.net", "/en/1", "example.net/en/", "allow"), 2: ("http://b.net/de", "b.net", "/de", "net/", "block"),
