@@ -171,7 +171,13 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """The documents in which one language covers ``least_share`` of the words; learned from their own labels."""
-    labels = label_languages(docs, train_language_model(docs))
+    """The documents in which one language covers ``least_share`` of the words; learned from their own labels.
+
+    If no document with letters has a label, languages cannot be told apart, and all documents with letters are kept.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labels = label_languages(docs, model)
     rejected = labels.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_share)).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti")

@@ -106,6 +106,11 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert {r.lang_pred for r in language_id.label_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = make_docs(spark, ["some words", "дом", "123 !!", None, ""])
+    assert {r.doc_id for r in language_id.keep_known_languages(docs).collect()} == {0, 1}
+
+
 def test_language_sample_is_bounded(spark):
     docs = make_docs(spark, [None] * 3000, langs={i: "en" if i % 100 else "fr" for i in range(2990)})
     chosen = language_id.choose_labelled(docs, 40).collect()
