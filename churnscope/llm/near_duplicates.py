@@ -18,10 +18,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import checkpointed, read_table, rows_per_group, text_slices
+from churnscope.llm.common import checkpointed, read_table, rows_per_group, text_slices, unsigned_hash
 from churnscope.llm.components import connected_components
 from churnscope.llm.hashing import NORMAL, WordHashes, hash_words, mix
 
@@ -155,6 +155,20 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInPandas(collect, kept.add("shingles", "binary"))
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row per doc_id and text, with a column ``row_id``: the doc_id, or a hash for further texts of the same doc_id.
+
+    Only rows whose doc_id repeats are shuffled with their texts.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    distinct = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    further = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) > 1
+    distinct = distinct.withColumn("row_id", F.when(further, unsigned_hash("doc_id", "text")).otherwise(F.col("doc_id")))
+    return docs.join(repeated, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id")).unionByName(distinct)
+
+
 def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, recall: float = 0.995) -> DataFrame:
     """(doc_id, class_id, n_links) of every document.
 
@@ -162,8 +176,15 @@ def join_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int =
     ``n_links`` counts the other documents at or over the threshold, exact copies
     included. Words are lower-cased runs of letters, digits and characters beyond
     ASCII; a text of fewer words than a shingle is one shingle. A null text or one
-    without words is alone in its class. Ids are taken to be unique.
+    without words is alone in its class. Rows that repeat a doc_id count as one document
+    and all get its class; of several texts under one doc_id, the first in order stands for it.
     """
+    every, docs = docs.select("doc_id"), one_row_each(docs).where("row_id = doc_id").select("doc_id", "text")
+    return every.join(compare_documents(docs, threshold, shingle, recall), "doc_id")
+
+
+def compare_documents(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, recall: float = 0.995) -> DataFrame:
+    """What ``join_near_duplicates`` returns, for documents with unique ids."""
     sketches = checkpointed(sketch_documents(docs, shingle, prefix_length(threshold, recall)))
     one = checkpointed(sketches.groupBy("copy_key").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("prefixes").alias("prefixes"), F.first("sketch").alias("sketch")
@@ -195,6 +216,7 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that resemble one with a smaller id."""
-    spare = join_near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti")
+    """The documents without those that resemble one with a smaller id, and one of each repeated row."""
+    rows = one_row_each(docs)
+    spare = compare_documents(rows.select(F.col("row_id").alias("doc_id"), "text")).where("doc_id != class_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(spare, "row_id", "left_anti").select(docs.columns)

@@ -61,6 +61,16 @@ def test_near_duplicates_match_brute_force(spark, texts, monkeypatch):
     assert kept == {i for i, x in links.items() if not any(j < i for j in x)}
 
 
+def test_repeated_rows_count_as_one_document(spark, texts):
+    docs = make_docs(spark, [texts[0], texts[1], texts[10], None, texts[-1]])
+    other = make_docs(spark, ["x"] * 4 + ["another text under the id of a long one"]).where("doc_id = 4")
+    rows = docs.union(docs).union(docs)
+    got = Counter(tuple(r) for r in near_duplicates.join_near_duplicates(rows).collect())
+    assert got == {(0, 0, 1): 3, (1, 0, 1): 3, (2, 2, 0): 3, (3, 3, 0): 3, (4, 4, 0): 3}
+    kept = near_duplicates.keep_one_of_each(rows.union(other)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 2, 3, 4, 4] and kept[0].__fields__ == docs.columns
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (100, 101), (7, 7)], "a long, b long")
     got = dict(connected_components(edges).collect())
