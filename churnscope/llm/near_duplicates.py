@@ -1,9 +1,8 @@
-"""Join documents whose word shingles overlap, with a MinHash LSH forest.
+"""Join documents whose word shingles overlap, with MinHash and banding.
 
-Each document gets a MinHash signature, laid out as several trees: a tree sorts
-documents by a run of signature values, so near copies share a long prefix. The
-prefix is shortened value by value until pairs at the threshold are met with the
-target recall. Documents that share such a prefix and whose signatures agree form
+Each document gets a MinHash signature, laid out as several trees: runs of signature
+values of which near copies share a prefix. All trees use one length of prefix, the
+longest by which pairs at the threshold are met with the target recall. Documents that share such a prefix and whose signatures agree form
 candidate groups, and every pair in a group is compared by its exact shingle sets.
 
 Exact copies are joined first and take part as one. Large groups are cut into
