@@ -12,7 +12,7 @@ from churnscope.ml import prepare, store, tuning
 from churnscope.operators import features, lifecycle
 from churnscope.plans.log_reports import CLEANED_EVENTS_SQL
 from churnscope.plans.tables import cleaned_log, feature_export
-from churnscope.session import work_folder
+from churnscope.session import checkpoint_root, work_folder
 from churnscope.sources.schemas import FEATURE_COLUMNS
 
 APRIL_FIRST_MS = 1_775_001_600_000  # 2026-04-01 00:00 UTC
@@ -126,8 +126,20 @@ def churn_forecast_job(
         pipeline, _ = tuning.pipeline_for(tuning.RANDOM_FOREST)
         store.save_model(pipeline.fit(prepare.with_label(past)), path)
         scored = tuning.churn_probability(store.score_with(store.load_model(path), table)).select("user_id", "churn", "probability")
-    order = Window.orderBy(F.col("probability").desc(), "user_id")
-    return scored.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked_by_risk(scored)
+
+
+def ranked_by_risk(scored: DataFrame) -> DataFrame:
+    """The users with their rank from 1 by falling ``probability``, then user_id; no task takes all of them."""
+    checkpoint_root(scored.sparkSession)
+    # The low 33 bits of this id count the rows of a partition, the others name the partition.
+    placed = scored.sort(F.desc("probability"), "user_id").withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("part", F.shiftright("at", 33))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    row = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    joined = placed.join(F.broadcast(starts), "part")  # one row per partition
+    return joined.select(*scored.columns, (F.col("start") + row + 1).cast("int").alias("rank"))
 
 
 def downgrade_study_job(

@@ -54,6 +54,14 @@ def test_forecast_ranks_without_looking_ahead(spark, data_root):
     assert len(none) <= 1
 
 
+def test_ranks_run_on_across_partitions(spark, sf0001):
+    ranked = reports.churn_forecast_job(spark, sf0001, cutoff_ms=1_769_990_400_000)
+    assert "row_number" not in ranked._jdf.queryExecution().toString()
+    many = spark.range(5000, numPartitions=7).selectExpr("cast(id as string) as user_id", "id % 10 / 10.0D as probability")
+    got = {r.user_id: r["rank"] for r in reports.ranked_by_risk(many).collect()}
+    assert got == {u: n + 1 for n, (_, u) in enumerate(sorted((-(i % 10), str(i)) for i in range(5000)))}
+
+
 def test_downgrade_model_ranks_test_users(spark, data_root, scratch):
     rows = reports.downgrade_study_job(spark, f"{data_root}/sf0.1", out_dir=scratch).collect()
     assert pair_share([(r.label, r.probability) for r in rows if r.split == "test"]) > 0.5
