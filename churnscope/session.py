@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library's plans are designed for. Adaptive execution coalesces
 # small shuffle partitions, turns joins with a small side into broadcast joins
@@ -68,3 +68,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/churnscope/{name}/{uuid.uuid4().hex}"
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` from the shared checkpoint folder, for tables that several later steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
