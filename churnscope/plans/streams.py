@@ -20,7 +20,7 @@ from churnscope.plans.jobs import train_scoring_model
 from churnscope.plans.tables import feature_export
 from churnscope.session import work_folder
 from churnscope.sources.schemas import FEATURE_TABLE_SCHEMA
-from churnscope.streaming import aggregates, alerts, ingest, scoring
+from churnscope.streaming import aggregates, alerts, downgrades, inactivity, ingest, scoring
 from churnscope.operators.cleaning import clean_events
 from churnscope.streaming.common import compact_changelog, log_stream, read_latest, run_to_end
 
@@ -106,3 +106,46 @@ def streaming_churn_scoring(spark: SparkSession, tables_dir: str, root: str | No
         store.save_model(train_scoring_model(feature_export(spark, tables_dir)), model_path)
     run_to_end([scoring.start_scoring(spark, log_stream(spark, log_source(tables_dir), **limits), model_path, out)])
     return scoring.read_scores(spark, out)
+
+
+def streaming_inactivity_alerts(spark: SparkSession, tables_dir: str, root: str | None = None, silence_days: int = 14, **limits) -> DataFrame:
+    """One alert per silent period of a user over both streamed log deliveries."""
+    out = _root(spark, root, "streaming_inactivity_alerts")
+    run_to_end([inactivity.start_inactivity_alerts(spark, log_stream(spark, log_source(tables_dir, True), **limits), out, silence_days)])
+    return inactivity.read_inactivity_alerts(spark, out, BATCHES_PER_SNAPSHOT)
+
+
+def streaming_downgrade_then_cancel(spark: SparkSession, tables_dir: str, root: str | None = None, **limits) -> DataFrame:
+    """Each downgrade that a cancellation follows within 30 days, over both streamed log deliveries."""
+    out = _root(spark, root, "streaming_downgrade_then_cancel")
+    run_to_end([downgrades.start_downgrades_with_cancellation(spark, log_stream(spark, log_source(tables_dir, True), **limits), out)])
+    return downgrades.read_downgrades_with_cancellation(spark, out)
+
+
+# Cleaned rows of both deliveries.
+_BOTH_LOGS_SQL = """
+WITH clean AS (SELECT * FROM (SELECT * FROM activity_log UNION ALL SELECT * FROM activity_update)
+               WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND user_id <> '')
+"""
+
+INACTIVITY_ALERTS_SQL = (
+    _BOTH_LOGS_SQL
+    + """
+, t AS (SELECT DISTINCT user_id, ts_ms FROM clean),
+g AS (SELECT user_id, ts_ms, lead(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) AS next_ms FROM t),
+c AS (SELECT user_id, min(ts_ms) AS cancel_ms FROM clean WHERE page = 'Cancellation Confirmation' AND level IN ('free', 'paid') GROUP BY ALL)
+SELECT user_id, ts_ms AS silent_since_ms, ts_ms + 1209600000 AS alert_ms, next_ms AS returned_ms
+FROM g LEFT JOIN c USING (user_id)
+WHERE coalesce(next_ms, (SELECT max(ts_ms) FROM t)) - ts_ms >= 1209600000 AND (cancel_ms IS NULL OR ts_ms < cancel_ms)
+"""
+)
+
+DOWNGRADE_THEN_CANCEL_SQL = (
+    _BOTH_LOGS_SQL
+    + """
+, k AS (SELECT DISTINCT user_id, page, ts_ms FROM clean WHERE page IN ('Submit Downgrade', 'Cancellation Confirmation') AND level IN ('free', 'paid'))
+SELECT d.user_id, d.ts_ms AS downgrade_ms, min(c.ts_ms) AS cancel_ms
+FROM k d JOIN k c ON d.user_id = c.user_id AND c.ts_ms BETWEEN d.ts_ms AND d.ts_ms + 2592000000
+WHERE d.page = 'Submit Downgrade' AND c.page = 'Cancellation Confirmation' GROUP BY ALL
+"""
+)
