@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from churnscope.ml.prepare import FEATURE_PREFIX, align_features
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save ``model`` at ``path``, replacing any model there."""
+SAVED_MARKER = "stages/_SAVED"  # an empty file beside the stages, written last
+
+
+def save_model(model: PipelineModel, path: str, spark: SparkSession | None = None) -> None:
+    """Save ``model`` at ``path``, replacing any model there, and mark it as complete."""
     model.write().overwrite().save(path)
+    spark = spark or SparkSession.active()
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SAVED_MARKER}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker).close()
 
 
 def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
@@ -44,12 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def model_is_saved(spark: SparkSession, path: str) -> bool:
-    """A model is saved at ``path`` once its metadata has been committed."""
-    return path_exists(spark, f"{path.rstrip('/')}/metadata/_SUCCESS")
+    """Whether all of a model has been saved at ``path``; a save that was cut off leaves no marker."""
+    return path_exists(spark, f"{path.rstrip('/')}/{SAVED_MARKER}")
 
 
 def train_or_load(spark: SparkSession, path: str, train: Callable[[], PipelineModel]) -> tuple[PipelineModel, bool]:
-    """Load the model at ``path`` if there is one, else train it and save it there.
+    """Load the model at ``path`` if a whole one was saved there, else train it and save it.
 
     Returns the model and whether it was loaded.
     """

@@ -276,10 +276,10 @@ def cohort_filter(matrix: DataFrame, cohort: int = 0) -> DataFrame:
     return matrix.where(F.col("churn") == F.lit(cohort))
 
 
-def matrix_preview(matrix: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the least user ids compared as strings; repeatable.
+def matrix_preview(clean: DataFrame, n: int = 5, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
+    """The ``n`` rows of the feature matrix with the least user ids compared as strings; repeatable.
 
-    Spark plans ``orderBy().limit()`` as a top-k per task followed by one merge
-    of at most ``n`` rows per task.
+    The ids are chosen first, from one column of the log; only their events are aggregated.
     """
-    return matrix.orderBy(F.col("user_id").cast("string")).limit(n)
+    first = clean.select("user_id").distinct().orderBy(F.col("user_id").cast("string")).limit(n)
+    return user_feature_matrix(clean.join(F.broadcast(first), "user_id", "left_semi"), rule)  # n ids

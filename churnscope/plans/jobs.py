@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from churnscope.config import DEFAULT_RULE, FEATURE_PAGES, ChurnRule
 from churnscope.functions.encoders import utc_day
 from churnscope.ml import metrics, prepare, store, tuning
-from churnscope.operators import cleaning, features, labeling, reports
+from churnscope.operators import cleaning, features, reports
 from churnscope.plans.tables import ACTIVITY_UPDATE, activity_log, feature_export
 from churnscope.session import work_folder
 from churnscope.sources.readers import read_activity_log, table_path
@@ -61,28 +61,25 @@ def run_etl(
 ) -> DataFrame:
     """Raw log -> tier membership, page share, song count reports and the feature matrix.
 
-    The log is read once per distinct grain. The two cohort reports come from
-    one persisted (user, page, level) roll-up that already carries the churn
-    flag; the matrix is one aggregate; the song report is read from the
-    written matrix. All four outputs are CSV with a header, replaced on rerun.
-    ``rule`` says which events label a user, ``pages`` which pages are counted as
-    features. Returns the matrix as written, sorted by user id.
+    The log is cleaned once and labelled once: the matrix is a single aggregate that also finds
+    the churn label of each user, and all reports take the label from the written matrix. The two
+    cohort reports share one roll-up by user, page and tier. All four outputs are CSV with a
+    header, replaced on rerun. ``rule`` says which events label a user, ``pages`` which pages are
+    counted as features. Returns the matrix as written, sorted by user id.
     """
-    log = read_activity_log(spark, log_path, fmt)
-    clean = cleaning.clean_events(log)
+    clean = cleaning.clean_events(read_activity_log(spark, log_path, fmt))
+    built = features.user_feature_matrix(clean, rule, pages)
+    write_csv(built, matrix_path)
+    matrix = read_csv(spark, matrix_path, built.schema)
+    songs = matrix.where(F.col("songs_count").isNotNull()).select("churn", F.col("songs_count").alias("songs"))
+    write_csv(songs, songs_path)
 
-    rollup = labeling.aggregate_with_churn(clean, ["page", "level"], [F.count(F.lit(1)).alias("n")], rule).persist()
+    rollup = clean.groupBy("user_id", "page", "level").agg(F.count(F.lit(1)).alias("n")).join(matrix.select("user_id", "churn"), "user_id").persist()
     try:
         write_csv(rollup.select("churn", "user_id", "level").distinct(), tier_path)
         write_csv(reports.page_share_from_user_pages(rollup), page_path)
     finally:
         rollup.unpersist()
-
-    built = features.user_feature_matrix(clean, rule, pages)
-    write_csv(built, matrix_path)
-    matrix = read_csv(spark, matrix_path, built.schema)
-    songs = matrix.where(F.col("songs_count").isNotNull()).select("churn", F.col("songs_count").alias("songs"))
-    write_csv(songs, songs_path)
     return matrix.orderBy("user_id")
 
 

@@ -252,7 +252,7 @@ COHORT_FILTER_SQL = f"SELECT * FROM ({USER_FEATURE_MATRIX_SQL}) WHERE churn = 0"
 
 def matrix_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` matrix rows in user order."""
-    return features.matrix_preview(features.user_feature_matrix(cleaned_log(spark, tables_dir), sort=False), n)
+    return features.matrix_preview(cleaned_log(spark, tables_dir), n)
 
 
 MATRIX_PREVIEW_SQL = f"SELECT * FROM ({USER_FEATURE_MATRIX_SQL}) ORDER BY user_id LIMIT 5"

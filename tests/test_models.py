@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -115,6 +116,10 @@ def test_train_or_load_trains_once(spark, scratch):
     _, loaded_first = store.train_or_load(spark, path, train)
     _, loaded_second = store.train_or_load(spark, path, train)
     assert (loaded_first, loaded_second, len(calls)) == (False, True, 1)
+    shutil.rmtree(f"{path}/stages")  # as a save that was cut off after its metadata leaves it
+    _, loaded_third = store.train_or_load(spark, path, train)
+    _, loaded_fourth = store.train_or_load(spark, path, train)
+    assert (loaded_third, loaded_fourth, len(calls)) == (False, True, 2)
 
 
 def test_missing_feature_columns_count_zero(spark):
