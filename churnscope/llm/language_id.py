@@ -8,18 +8,18 @@ are cut where their language changes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.common import read_table, text_slices, unsigned_hash
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 # First code points of script ranges: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic and
 # south-east Asian scripts, Georgian to Ethiopic, further Latin, Greek, kana and CJK, Hangul, rest.
 SCRIPT_STARTS = np.array([0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0x10A0, 0x1E00, 0x1F00, 0x3040, 0xAC00, 0xD7B0])
