@@ -85,22 +85,29 @@ def nearest_neighbours(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k rows found nearest, ties to the smaller id.
 
-    Both tables have vec_id and vector. A row is no neighbour of the query with its
-    id. Vectors that are null, zero or hold null or non-finite components take no
-    part, nor do those of another size than most. Every row is indexed. A query looks at
+    Both tables have vec_id and vector. A row is no neighbour of a query with its id. Every
+    other row is a candidate, so a vec_id that comes several times can be found as often.
+    Vectors that are null, empty, zero or hold null or non-finite components take no part. Vectors
+    are only compared with others of their length. Every row is indexed. A query looks at
     the codes of all clusters, or of the ``probes`` nearest ones, which saves work where
     vectors do form clusters. Large clusters are cut into blocks.
     """
-    spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "vector").where(usable("vector"))
     queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).where(usable("query"))
-    usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if usual is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    vectors, queries = vectors.where(F.size("vector") == usual["size"]), queries.where(F.size("query") == usual["size"])
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for row in vectors.select(F.size("vector").alias("size")).distinct().orderBy("size").collect():  # embeddings have one length, or few
+        alike = vectors.where(F.size("vector") == row["size"]), queries.where(F.size("query") == row["size"])
+        found = found.union(search_one_length(*alike, row["size"], k, clusters, probes, sample_rows, block_rows))
+    return found
+
+
+def search_one_length(
+    vectors: DataFrame, queries: DataFrame, size: int, k: int, clusters: int, probes: int | None, sample_rows: int, block_rows: int
+) -> DataFrame:
+    """What ``nearest_neighbours`` returns, for usable vectors with ``size`` components each."""
     centroids = fit_centroids(vectors, clusters, sample_rows)
-    rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(usual["size"], usual["size"])))[0]
-    shared = spark.sparkContext.broadcast((centroids, rotation))
+    rotation = np.linalg.qr(np.random.default_rng(5).normal(size=(size, size)))[0]
+    shared = vectors.sparkSession.sparkContext.broadcast((centroids, rotation))
 
     def nearest_clusters(count: int):
         @F.pandas_udf("array<int>")

@@ -100,7 +100,7 @@ def test_neighbours_match_brute_force(spark):
     made = np.random.default_rng(1).normal(size=(400, 20))
     made[50:90] = made[50]  # ties go to the smaller id
     rows = [(i, [float(x) for x in v], "x") for i, v in enumerate(made)]
-    odd = [(400, None, "x"), (401, [0.0] * 20, "x"), (402, [float("nan")] * 20, "x"), (403, [None] * 20, "x"), (404, [1.0, 2.0], "x"), (405, [float("inf")] + [1.0] * 19, "x")]
+    odd = [(400, None, "x"), (401, [0.0] * 20, "x"), (402, [float("nan")] * 20, "x"), (403, [None] * 20, "x"), (404, [], "x"), (405, [float("inf")] + [1.0] * 19, "x")]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>, cluster string")
     got = {}
     for r in vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), block_rows=15).orderBy("query_id", "rank").collect():
@@ -117,6 +117,15 @@ def test_neighbours_match_brute_force(spark):
     assert vector_search.nearest_neighbours(vectors.where("false"), vectors).count() == 0
 
 
+def test_neighbours_of_odd_lengths_and_repeated_rows(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.0, 0.1]), (5, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = {}
+    for r in vector_search.nearest_neighbours(vectors, vectors.where("vec_id in (0, 3, 5)")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {0: [1, 2, 2], 3: [4]}
+
+
 def test_pipeline_runs_to_packed_sequences(spark, sf0001):
     pieces = corpus_pipeline.run(spark, sf0001)
     documents = spark.read.parquet(f"{sf0001}/documents.parquet").count()
