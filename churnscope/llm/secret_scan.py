@@ -26,6 +26,30 @@ EXTRA_KINDS = {
 }
 KINDS = BASE_KINDS | EXTRA_KINDS
 MASK = "[SECRET]"
+RUN = 256  # matches whose places are gathered at a time
+
+
+def running_starts(steps: Column) -> Column:
+    """Where each match starts, from an array of (gap, size): the text before a match and its own length.
+
+    An array that grows is copied each time, so starts are gathered in runs of ``RUN`` matches and joined at the end.
+    """
+    none = F.expr("cast(array() as array<bigint>)")
+
+    def place(acc: Column, step: Column) -> Column:
+        start = acc["at"] + step["gap"]
+        return F.struct((start + step["size"]).alias("at"), F.concat(acc["starts"], F.array(start)).alias("starts"))
+
+    def in_runs(steps: Column) -> Column:
+        def run(done: Column, number: Column) -> Column:
+            before = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0).cast("long"))
+            return F.concat(done, F.array(F.aggregate(F.slice(steps, number * RUN + 1, RUN), F.struct(before.alias("at"), none.alias("starts")), place)))
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(steps) / RUN).cast("int"))
+        runs = F.aggregate(numbers, F.expr("cast(array() as array<struct<at:bigint,starts:array<bigint>>>)"), run)
+        return F.flatten(F.transform(runs, lambda r: r["starts"]))
+
+    return F.transform(F.array(steps), in_runs)[0]  # as a lambda's argument the steps are worked out once
 
 
 def kind_spans(kind: str) -> Column:
@@ -35,16 +59,8 @@ def kind_spans(kind: str) -> Column:
     matches = F.regexp_extract_all(text, regex, F.lit(0))
     values = F.regexp_extract_all(text, regex, F.lit(group)) if group else matches
     gaps = F.split(text, pattern, -1)  # what stands before, between and after the matches
-    steps = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("size")))
-    starts = F.aggregate(
-        steps,
-        F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<bigint>)").alias("starts")),
-        lambda acc, step: F.struct(
-            (acc["at"] + step["gap"] + step["size"]).cast("long").alias("at"),
-            F.concat(acc["starts"], F.array((acc["at"] + step["gap"]).cast("long"))).alias("starts"),
-        ),
-        lambda acc: acc["starts"],
-    )
+    steps = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, gap: F.struct(F.length(gap).cast("long").alias("gap"), F.length(m).cast("long").alias("size")))
+    starts = running_starts(steps)
     spans = F.transform(
         F.arrays_zip(starts.alias("start"), matches.alias("match"), values.alias("value")),
         lambda x: F.struct(

@@ -104,6 +104,21 @@ def test_secrets_match_regular_expressions(spark):
     assert live not in masked[0] and "[SECRET]" in masked[0] and masked[7] == texts[7] and masked[1] is None
 
 
+def test_many_secrets_in_one_text_keep_their_places(spark):
+    # Made-up keys for the test.
+    text = "".join(f"é{'x' * (k % 7)} {k:020x}," for k in range(1000))
+    found = secret_scan.find_candidates(make_docs(spark, [text, text[:24]], sources={0: "a", 1: "a"})).orderBy("doc_id").collect()
+    assert [(s.start, s.end) for s in found[0].candidates] == [m.span() for m in re.finditer("[0-9a-f]{16,}", text)]
+    assert len(found[1].candidates) == 1
+
+
+def test_numbers_and_symbols_are_no_letters(spark):
+    labelled = make_docs(spark, ["the house is over there"] * 3, langs={0: "en", 1: "en", 2: "en"})
+    model = language_id.train_language_model(labelled)
+    odd = make_docs(spark, ["½ ²", "①", "Ⅷ ٣ _", "½ of the house"])
+    assert [r.lang_pred for r in language_id.label_languages(odd, model).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     en, fr, ru = "the house is over there with that thing ", "les maisons sont dans une vallée près du château ", "дом стоит на горе над рекой "
     texts = [en * 5, fr * 5, ru * 5, None, "", "123 !!", en * 3 + fr * 6, "river", en.upper()]
