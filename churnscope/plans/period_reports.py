@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope.ml import hazard
 from churnscope.operators import periods
 from churnscope.plans.tables import cleaned_log
 from churnscope.session import work_folder
@@ -25,3 +26,14 @@ def active_users_any_period(
 def activity_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of steady activity of each user, cut where their weekly sessions changed for good."""
     return periods.activity_change_points(cleaned_log(spark, tables_dir))
+
+
+def weekly_churn_hazard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The risk of each user to cancel in each week, from what was known when it began.
+
+    Predicted and observed cancellations per week are written to ``by_week`` below ``out_dir``.
+    """
+    risks = hazard.weekly_churn_hazard(cleaned_log(spark, tables_dir))
+    out = out_dir.rstrip("/") if out_dir else work_folder(spark, "weekly_churn_hazard")
+    hazard.predicted_and_observed(risks).write.mode("overwrite").parquet(f"{out}/by_week")
+    return risks
