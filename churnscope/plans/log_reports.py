@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import approximate, cleaning, deliveries, features, labeling, profiles, reports
+from churnscope.operators import approximate, cleaning, cube, deliveries, features, labeling, profiles, reports
 from churnscope.plans.tables import ACTIVITY_UPDATE, activity_log, cleaned_log, feature_export
 from churnscope.session import work_folder
 from churnscope.sources.schemas import MATRIX_COLUMNS
@@ -678,3 +678,8 @@ COHORT_FEATURE_SUMMARY_SQL = (
         for c in _PROFILED_COLUMNS[1:]
     )
 )
+
+
+def churn_cube(spark: SparkSession, tables_dir: str, least_users: int = 5) -> DataFrame:
+    """Churn by tier, platform and location with all subtotals; groups under ``least_users`` stay hidden."""
+    return cube.churn_cube(cleaned_log(spark, tables_dir), least_users)
