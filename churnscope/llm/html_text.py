@@ -1,9 +1,9 @@
 """Extract the main text of web pages from flat text blocks.
 
 A page is read as a list of text blocks. Each is described by its number of words and
-the share of them in links, the same of its neighbours, and the kind of page part it
-stands in. A decision tree, trained on the small labelled table below, tells text from
-menus, notices and other surroundings. A form or a class word only marks a part: it is
+the share of them in links, the same of the text before and after it, whether it is a heading,
+and the kind of page part it stands in. A decision tree, trained on the small labelled table
+below, tells text from menus, lists of links, notices and other surroundings. A form or a class word only marks a part: it is
 taken for surroundings if most of the page's text stands in fewer marked parts.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -35,48 +36,50 @@ SIDE_WORDS = set(
 )
 AFTER_WORDS = set("comment comments disqus promoted related replies reply sponsored".split())  # surroundings wherever they follow text
 VOID = set("area base br col embed hr img input link meta source track wbr p li td th tr dt dd option".split())  # no part of their own, or often left open
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 NO_PART, MAIN, SIDE, AFTER = 0, 1, 2, 3
 
-# Labelled blocks: part (0 none, 1 article, 2 surroundings); words and link share of the
-# block, of the one before and of the one after; 1 if the block is main text.
-LABELLED_BLOCKS = """
-1 9 0.0 4 1.0 60 0.0 1
-1 60 0.0 9 0.0 45 0.0 1
-1 1 0.0 45 0.0 80 0.0 1
-1 3 0.0 0 0.0 0 0.0 1
-1 120 0.1 1 0.0 14 0.0 1
-1 14 0.0 120 0.1 12 0.0 1
-1 4 1.0 70 0.0 55 0.0 1
-1 35 0.3 20 0.0 3 1.0 1
-1 2 0.0 2 0.0 2 0.0 1
-2 1 1.0 0 0.0 1 1.0 0
-2 1 1.0 1 1.0 1 1.0 0
-2 3 1.0 1 1.0 13 0.0 0
-2 13 0.0 1 1.0 9 0.0 0
-2 70 0.0 40 0.0 30 0.0 0
-2 40 0.0 9 0.0 70 0.0 0
-2 8 0.0 60 0.0 0 0.0 0
-2 25 0.2 90 0.0 6 0.5 0
-2 150 0.0 12 0.0 150 0.0 0
-0 2 1.0 0 0.0 3 1.0 0
-0 3 1.0 2 1.0 2 1.0 0
-0 6 0.7 3 1.0 50 0.0 0
-0 30 0.9 6 0.7 4 1.0 0
-0 4 0.0 2 1.0 3 1.0 0
-0 3 0.0 3 1.0 0 0.0 0
-0 5 0.0 0 0.0 4 1.0 0
-0 8 0.0 3 1.0 70 0.0 1
-0 50 0.0 8 0.0 40 0.1 1
-0 40 0.1 50 0.0 2 0.0 1
-0 2 0.0 40 0.1 45 0.0 1
-0 45 0.0 2 0.0 3 1.0 1
-0 11 0.0 30 0.0 25 0.0 1
-0 25 0.0 0 0.0 0 0.0 1
-0 16 0.2 35 0.0 20 0.0 1
-0 90 0.0 3 1.0 3 1.0 1
+# Kinds of text before and after a block, as (words, link share); "none" where the page part begins or ends.
+AROUND = {"none": [(0, 0.0)], "links": [(2, 1.0), (7, 0.9)], "short": [(2, 0.0), (5, 0.0)], "text": [(15, 0.0), (60, 0.2)]}
+ANY = ",".join(AROUND)
+# Labelled blocks: page part (0 none, 1 article, 2 surroundings); 1 for a heading; words; link share; the text before;
+# the text after; 1 if the block is main text. A row stands for a block with each combination of its values.
+LABELLED_BLOCKS = f"""
+2 0,1 1,5,60   0,1     {ANY}            {ANY}            0
+1 0   1,5,60   0,0.3   {ANY}            {ANY}            1
+1 0   2,7,12   0.9,1   links            {ANY}            0
+1 0   2,7,12   0.9,1   none,short,text  links            0
+1 0   2,7,12   0.9,1   none,short,text  none,short,text  1
+1 1   1,5,12   0       {ANY}            none,short,text  1
+1 1   1,5,12   0       {ANY}            links            0
+1 1   2,7,12   1       {ANY}            none,short,text  1
+0 0   12,20,60 0,0.3   {ANY}            {ANY}            1
+0 0   1,5,8    0       text             {ANY}            1
+0 0   1,5,8    0       none,links       text             1
+0 0   1,5,8    0       short            text             0
+0 0   1,5,8    0       none,links,short none,links,short 0
+0 0   2,7,20   0.7,1   links            {ANY}            0
+0 0   2,7,20   0.7,1   none,short,text  none,links,short 0
+0 0   2,7,20   0.7,1   text             text             1
+0 1   1,5,12   0,1     {ANY}            text             1
+0 1   1,5,12   0       text             short            1
+0 1   1,5,12   0,1     {ANY}            links,none       0
+0 1   1,5,12   0,1     none,links,short short            0
 """
 
 
+def labelled_rows() -> tuple[np.ndarray, np.ndarray]:
+    """The table of labelled blocks, all values combined: features as the tree reads them, and labels."""
+    rows = []
+    for line in LABELLED_BLOCKS.strip().split("\n"):
+        *numbers, before, after, main = line.split()
+        values = [[float(v) for v in cell.split(",")] for cell in numbers]
+        around = [[pair for name in cell.split(",") for pair in AROUND[name]] for cell in (before, after)]
+        rows += [(*own, *a, *b, float(main)) for *own, a, b in product(*values, *around)]
+    table = np.array(rows)
+    return table[:, :-1], table[:, -1]
+
+
 def grow_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:
     """A decision tree by least Gini impurity: (feature, threshold, at or below, above), or a verdict."""
     if labels.min() == labels.max():
@@ -101,14 +104,14 @@ def decide(tree: tuple | bool, row: tuple) -> bool:
     return tree
 
 
-def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
-    """The text blocks of a page in order: page part, words, share of words in links, text."""
-    blocks: list[tuple[int, int, float, str]] = []
+def text_blocks(html: str) -> list[tuple[int, int, int, float, str]]:
+    """The text blocks of a page in order: page part, 1 for a heading, words, share of words in links, text."""
+    blocks: list[tuple[int, int, int, float, str]] = []
     marked: list[int] = []  # of each block, the marked parts around it
     open_parts: list[tuple[str, int, int]] = []
     text_seen = False
     texts: list[str] = []
-    linked, links = [], 0
+    linked, links, heading = [], 0, 0
 
     def close_block() -> None:
         nonlocal text_seen
@@ -116,7 +119,7 @@ def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
         if words:
             n, own = words.count(" ") + 1, len(unescape(" ".join(linked)).split())
             part, marks = open_parts[-1][1:] if open_parts else (NO_PART, 0)
-            blocks.append((part, n, min(1.0, own / n), words))
+            blocks.append((part, heading, n, min(1.0, own / n), words))
             marked.append(marks)
             text_seen |= own < n / 2 and (part == MAIN or part == NO_PART and n >= (40 if marks else 20))
         texts.clear()
@@ -139,6 +142,10 @@ def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
         if not tag or tag in INLINE:
             continue
         close_block()
+        if tag in HEADINGS:
+            heading = 0 if closing else 1
+            continue
+        heading = 0
         if tag in VOID:
             continue
         if closing:
@@ -150,14 +157,14 @@ def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
             named = {word for groups in NAME.findall(attributes) for word in re.split(r"[^a-z]+", "".join(groups).lower())}
             if outer == MAIN:
                 named.discard("header")  # an article's own heading
-            heading = tag == "header" and outer == MAIN
+            own_header = tag == "header" and outer == MAIN
             if outer == AFTER or (text_seen and tag not in {"body", "html"} and named & AFTER_WORDS):
                 outer = AFTER
             elif tag == "article" and outer == SIDE:
                 outer, marks = NO_PART, 1  # a teaser, or the text after a part left open
             elif tag in MAIN_TAGS:
                 outer, marks = MAIN, marks if outer == MAIN else 0
-            elif tag in SIDE_TAGS and not heading:
+            elif tag in SIDE_TAGS and not own_header:
                 outer = SIDE
             elif tag == "form" or (tag not in {"body", "html"} and named & SIDE_WORDS):
                 marks += 1
@@ -165,19 +172,27 @@ def text_blocks(html: str) -> list[tuple[int, int, float, str]]:
     add(html[at:])
     close_block()
     unlinked = [0.0] * (max(marked, default=0) + 1)
-    for (part, n, share, _), marks in zip(blocks, marked, strict=True):
+    for (part, _, n, share, _), marks in zip(blocks, marked, strict=True):
         unlinked[marks] += n * (1 - share) if part < SIDE else 0
     usual = unlinked.index(max(unlinked))
     return [(SIDE if marks > usual else min(part, SIDE), *rest) for (part, *rest), marks in zip(blocks, marked, strict=True)]
 
 
+def texts_before(blocks: list[tuple[int, int, int, float, str]]) -> list[tuple[int, float]]:
+    """Words and link share of the text before each block, headings passed over; (0, 0.0) where another part begins."""
+    found, last = [], (None, 0, 0.0)
+    for part, heading, words, share, _ in blocks:
+        found.append(last[1:] if last[0] == part else (0, 0.0))
+        if not heading or last[0] != part:
+            last = (part, 0, 0.0) if heading else (part, words, share)
+    return found
+
+
 def main_text(html: str, tree: tuple | bool) -> str:
     """The blocks that the tree takes for main text, one per line."""
     blocks = text_blocks(html)
-    padded = [(0, 0, 0.0, ""), *blocks, (0, 0, 0.0, "")]
-    return "\n".join(
-        block[3] for before, block, after in zip(padded, blocks, padded[2:]) if decide(tree, (*block[:3], *before[1:3], *after[1:3]))
-    )
+    before, after = texts_before(blocks), texts_before(blocks[::-1])[::-1]
+    return "\n".join(block[4] for block, a, b in zip(blocks, before, after, strict=True) if decide(tree, (*block[:4], *a, *b)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -186,8 +201,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space and blocks are joined by line breaks.
     A column ``text`` that was there before is replaced; others are kept.
     """
-    table = np.array([line.split() for line in LABELLED_BLOCKS.split("\n") if line], float)
-    tree = grow_tree(table[:, :-1], table[:, -1])
+    tree = grow_tree(*labelled_rows())
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(frames):

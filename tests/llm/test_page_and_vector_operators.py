@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from churnscope.llm import html_text, license_scan, url_filter, vector_search
@@ -23,8 +24,7 @@ def test_main_text_leaves_out_surroundings(spark):
 
 
 def test_articles_inside_marked_parts_are_kept():
-    rows = np.array([line.split() for line in html_text.LABELLED_BLOCKS.split("\n") if line], float)
-    tree = html_text.grow_tree(rows[:, :-1], rows[:, -1])
+    tree = html_text.grow_tree(*html_text.labelled_rows())
     first, second = "A long sentence of the article that goes on for a while. " * 4, "Another sentence of the same article, also of some length. " * 3
     text, want = f"<p>{first}</p><div class='ad'>Buy now!</div><p>{second}</p>", f"{first.strip()}\n{second.strip()}"
     comments = "<section class='comments'><article><p>" + "I do not agree with this at all. " * 30 + "</article></section>"
@@ -34,6 +34,47 @@ def test_articles_inside_marked_parts_are_kept():
         assert html_text.main_text(f"<nav><a href='/'>Home</a></nav>{page.format(text)}</header>{comments}", tree) == want, page
 
 
+LONG = "This sentence belongs to the article and goes on for quite a while, as sentences do."
+LAYOUTS = {
+    # Each page with its main text, one block a line.
+    "divs only": (
+        f"<div><a href='/'>Home</a></div><div><a href='/b'>Blog</a></div><div class='content'><h1>How to bake good bread</h1><h2>What you need for it</h2><p>{LONG}</p><h2>Flour</h2><p>{LONG}"
+        "<p>Enjoy it!</p></div><div><a href='/i'>Imprint</a></div><div><a href='/c'>Contact us</a></div>",
+        ["How to bake good bread", "What you need for it", LONG, "Flour", LONG, "Enjoy it!"],
+    ),
+    "plain-text menu": (
+        f"<table><tr><td>Home<td>News<td>About us<td>Shop</table><h1>News of the day</h1><p>{LONG}</p><p>{LONG}</p>", ["News of the day", LONG, LONG],
+    ),
+    "links inside the article": (
+        f"<article><h1><a href='/1'>A headline</a></h1><p>{LONG}</p><p><a href='/s'>The whole study</a></p><p>{LONG}</p><h3>More stories</h3>"
+        "<ul><li><a href='/2'>Second story of today</a><li><a href='/3'>Third story</a><li><a href='/4'>One more story</a></ul></article>",
+        ["A headline", LONG, "The whole study", LONG],
+    ),
+    "headings above lists": (
+        f"<div><h3>Topics</h3><ul><li><a href='/x'>Travel</a><li><a href='/y'>Food</a></ul></div><div><p>{LONG}</p><h3>Last words</h3><p>{LONG}</p></div>"
+        "<div><h3>Archive</h3><ul><li><a href='/m'>May</a><li><a href='/j'>June</a></ul></div>",
+        [LONG, "Last words", LONG],
+    ),
+    "marked parts": (
+        f"<header>My site</header><main><h1>One</h1><p>Yes.</p><div class='ad'>Buy a new car now!</div><p>{LONG}</p></main><div class='comments'><p>{LONG}</p></div><footer>All rights reserved.</footer>",
+        ["One", "Yes.", LONG],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_hand_labelled_pages(name):
+    page, blocks = LAYOUTS[name]
+    assert html_text.main_text(page, html_text.grow_tree(*html_text.labelled_rows())).split("\n") == blocks
+
+
+def test_the_text_around_a_block_decides():
+    tree = html_text.grow_tree(*html_text.labelled_rows())
+    short, linked = (0, 0, 4, 0.0), (1, 0, 4, 1.0)
+    assert html_text.decide(tree, (*short, 60, 0.0, 45, 0.0)) and not html_text.decide(tree, (*short, 2, 0.0, 3, 0.0))
+    assert html_text.decide(tree, (*linked, 60, 0.0, 45, 0.0)) and not html_text.decide(tree, (*linked, 60, 0.0, 4, 1.0))
+
+
 def test_rules_come_before_learned_templates(spark):
     urls = {
         1: ("https://A.example.NET/en/1?x", "a.example.net", "/en/1", "example.net/en/", "allow"), 2: ("http://b.net/de", "b.net", "/de", "net/", "block"),
