@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnscope.llm import html_text, license_scan, url_filter, vector_search
@@ -87,13 +88,6 @@ def test_rules_come_before_learned_templates(spark):
     assert url_filter.judge_urls(pages.where("false")).count() == 0
 
 
-def test_templates_learn_from_labels(spark):
-    rows = [("h", ["spam", "*"], True)] * 30 + [("h", ["news", "*"], False)] * 30 + [("h", [f"t{k}", "*"], None) for k in range(3)]
-    learned = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"), 2, 5.0, 0.6)
-    got = {r.shape[0]: r.rejected for r in learned.collect()}
-    assert got == {"spam": True, "news": False, "t0": False, "t1": False, "t2": False}
-
-
 def test_clean_pages_pass_on_hosts_of_any_size(spark):
     for sections in (1, 51):
         urls = [f"http://example.com/de/{k}" for k in range(10)] + [f"http://example.com/s{'x' * k}/1" for k in range(min(sections, 20))]
@@ -102,10 +96,45 @@ def test_clean_pages_pass_on_hosts_of_any_size(spark):
         assert len(judged) == len(urls) and all((r.verdict == "block") == (r.page_id < 10) for r in judged)
 
 
-def test_partly_blocked_templates_decide_for_their_other_pages(spark):
-    rows = [("h", ["blog", "*"], True)] * 30 + [("h", ["blog", "*"], None)] * 5 + [("h", ["shop", "*"], True)] * 5 + [("h", ["shop", "*"], None)] * 30 + [("h", [], None)]
-    learned = url_filter.template_verdicts(spark.createDataFrame(rows, "host string, shape array<string>, blocked boolean"), 2, 5.0, 0.6)
-    assert {tuple(r.shape): r.rejected for r in learned.collect()} == {("blog", "*"): True, ("shop", "*"): False, (): False}
+def test_blocked_templates_decide_for_pages_without_a_rule(spark):
+    rules = (("shop.test", "/promo/1", "block"), ("shop.test", "/promo/2", "block"), ("shop.test", "/blog/", "allow"))
+    urls = [f"http://shop.test/promo/{k}" for k in range(1, 30)] + [f"http://shop.test/{part}/{k}/x" for part in ("help", "blog", "jobs") for k in range(30)]
+    urls += [f"http://shop.test/{'deep/' * 30}{'y' * 40}/{k}" for k in range(12)] + ["http://shop.test", "http://other.test/promo/3"]
+    judged = {u: r for u, r in zip(urls, url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect(), strict=True)}
+    unruled = {u.removeprefix("http://shop.test/promo/") for u, r in judged.items() if r.rule is None and r.verdict == "block"}
+    assert unruled == {"3", "4", "5", "6", "7", "8", "9"} and judged["http://shop.test/promo/3"].template == "promo/*"
+    assert judged["http://other.test/promo/3"].template is None
+
+
+def tree_by_hand(paths: list[tuple[tuple, bool]], template: tuple, many: int, least: int) -> dict[tuple, tuple]:
+    """The template, blocked and all pages of each path, found by walking down one branch after the other."""
+    depth, bad = len(template), sum(b for _, b in paths)
+    if bad in (0, len(paths)) or template[-1:] == ("",):
+        return {path: (template, bad, len(paths)) for path, _ in paths}
+    steps: dict[str, list] = {}
+    for path, blocked in paths:
+        steps.setdefault(path[depth] if depth < len(path) else "", []).append((path, blocked))
+    groups: dict[str, list] = {}
+    for step, own in steps.items():
+        n, b, rest, rate = len(own), sum(x for _, x in own), len(paths) - len(own), bad / len(paths)
+        apart = rest > 0 and n >= least and (b / n - (bad - b) / rest) ** 2 > 6.63 * rate * (1 - rate) * (1 / n + 1 / rest)
+        groups.setdefault(step if len(steps.keys() - {""}) < many or not step or apart else "*", []).extend(own)
+    return {path: found for step, own in groups.items() for path, found in tree_by_hand(own, (*template, step), many, least).items()}
+
+
+def test_templates_match_a_tree_built_by_hand(spark):
+    draw = np.random.default_rng(12)
+    hosts = {}
+    for host in ("a", "b", "c"):
+        paths = [tuple(str(min(draw.zipf(1.5), 12)) for _ in range(draw.integers(0, 5))) for _ in range(300)]
+        hosts[host] = [(path, bool(draw.random() < (0.9 if path[:1] == ("2",) else 0.3 if path[1:2] == ("1",) else 0.02))) for path in paths]
+    rows = [(host, list(path), 1, int(blocked)) for host, paths in hosts.items() for path, blocked in paths]
+    given = spark.createDataFrame(rows, "host string, segments array<string>, pages long, bad long")
+    given = given.groupBy("host", "segments").agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
+    learned = url_filter.learn_templates(given, 6, 5).collect()
+    got = {(r.host, tuple(r.segments)): (tuple(r.template), r.bad, r.pages) for r in learned}
+    assert got == {(host, path): found for host, paths in hosts.items() for path, found in tree_by_hand(paths, (), 6, 5).items()}
+    assert any("*" in template for template, _, _ in got.values())
 
 
 def test_licences_and_look_alikes(spark):
