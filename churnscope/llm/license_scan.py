@@ -182,17 +182,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     A statement is a sentence, at the line where it begins. ``families`` holds ``unknown``
     where a licence term stands in wording of no known family. A null text or one without
-    licence terms or wording has empty lists. Ids are taken to be unique.
+    licence terms or wording has empty lists. Every row is judged by its own text, also where
+    ids or whole rows repeat.
     """
     vocabulary, model, threshold = train_license_model(docs.sparkSession)
     labels = sorted({UNKNOWN} | {family for family, _ in TEMPLATES})
     cue = licence_cue()
-    sentences = docs.where(F.lower("text").rlike(cue)).select("doc_id", F.posexplode(F.split("text", SENTENCE_EDGE)).alias("at", "sentence"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    row = ["doc_id", "text_key"]
+    sentences = texts.where(F.lower("text").rlike(cue)).select(*row, F.posexplode(F.split("text", SENTENCE_EDGE)).alias("at", "sentence"))
     cued = F.lower("sentence").rlike(cue)
     breaks = F.length("sentence") - F.length(F.replace("sentence", F.lit("\n"), F.lit("")))
     leading = F.length(F.regexp_replace(F.regexp_extract("sentence", r"^\s*", 0), r"[^\n]", ""))
-    before = Window.partitionBy("doc_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sentences.select("doc_id", "at", breaks.alias("breaks"), leading.alias("leading"), F.when(cued, F.col("sentence")).alias("sentence"))
+    before = Window.partitionBy(*row).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sentences.select(*row, "at", breaks.alias("breaks"), leading.alias("leading"), F.when(cued, F.col("sentence")).alias("sentence"))
+    placed = placed.repartition(*row).dropDuplicates([*row, "at"])  # repeated rows count their lines once
     placed = placed.withColumn("line", (F.coalesce(F.sum("breaks").over(before), F.lit(0)) + F.col("leading") + 1).cast("int")).where("sentence is not null")
     scored = model.transform(vocabulary.transform(placed.withColumn("grams", licence_ngrams(F.col("sentence")))))
     best = F.array_max(vector_to_array("probability"))
@@ -201,10 +205,11 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     unknown = F.when(F.lower("sentence").rlike(TERM), F.array(F.struct("line", F.lit(UNKNOWN).alias("family"), best.alias("probability"))))
-    found = scored.select("doc_id", "line", "sentence", "probability", named.alias("named")).select("doc_id", F.explode(F.when(F.size("named") > 0, F.col("named")).otherwise(unknown)).alias("statement"))
-    found = found.groupBy("doc_id").agg(F.array_sort(F.collect_list("statement")).alias("statements"))
+    found = scored.select(*row, "line", "sentence", "probability", named.alias("named")).select(*row, F.explode(F.when(F.size("named") > 0, F.col("named")).otherwise(unknown)).alias("statement"))
+    found = found.groupBy(*row).agg(F.array_sort(F.collect_list("statement")).alias("statements"))
     none = "cast(array() as array<struct<line:int,family:string,probability:double>>)"
-    return docs.select("doc_id").join(found, "doc_id", "left").withColumn("statements", F.coalesce("statements", F.expr(none))).select(
+    same = (F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))) & (F.col("d.text_key") == F.col("f.text_key"))
+    return texts.select(*row).alias("d").join(found.alias("f"), same, "left").select("d.doc_id", "f.statements").withColumn("statements", F.coalesce("statements", F.expr(none))).select(
         "doc_id", F.array_sort(F.array_distinct("statements.family")).alias("families"), "statements"
     )
 
