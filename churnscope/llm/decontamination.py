@@ -57,13 +57,14 @@ def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, part_chars: int = 4_000_000) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, part_chars: int = 400_000) -> DataFrame:
     """Per document: its words, words inside benchmark passages, the items found and the places in the text.
 
     ``spans`` counts characters of the original text, end exclusive. Null and empty
     texts have no words; items without words match nothing; an item with a null id
     marks words but is not listed. A benchmark over ``part_chars`` is scanned for in
-    parts, one automaton after the other, so that memory stays bounded.
+    parts, one automaton after the other: each takes about 0.6 KB a character, so
+    0.25 GB in a task, or more only for a single item longer than that.
     """
     # Benchmarks are fixed test sets that people write; they do not grow with the corpus.
     items = [tuple(row) for row in benchmark.selectExpr("cast(item_id as string)", "text").distinct().toLocalIterator()]
@@ -72,10 +73,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     for item, end in zip(items, ends, strict=True):
         parts.setdefault(end // part_chars, []).append(item)
     shared = docs.sparkSession.sparkContext.broadcast(list(parts.values()))
+    slice_chars = 1_000_000 if len(parts) < 2 else 10_000_000  # automata that take turns are built anew for each slice
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton_of = lru_cache(maxsize=1)(lambda k: build_automaton(shared.value[k], window))
-        for part in text_slices(frames):
+        for part in text_slices(frames, slice_chars):
             split = [words(text) for text in part["text"]]
             runs: list[list] = [[] for _ in split]
             found: list[set] = [set() for _ in split]
