@@ -45,3 +45,10 @@ def rows_per_group(df: DataFrame, rows: int) -> int:
 def unsigned_hash(*columns: str) -> F.Column:
     """A non-negative 63-bit hash of the columns."""
     return F.xxhash64(*columns).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, parts: int = 16) -> DataFrame:
+    """Join ``rows`` with a table of one row per key, the rows of a frequent key dealt over ``parts`` tasks by a hash of ``spread_by``."""
+    dealt = rows.withColumn("dealt", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    every = lookup.withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(every, [*keys, "dealt"]).drop("dealt")

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import checkpointed, read_table
+from churnscope.llm.common import checkpointed, join_spread, read_table
 
 # (host, path, verdict): a rule fits the host with all its subdomains and every path that starts so.
 DEFAULT_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -61,7 +61,7 @@ def learn_templates(paths: DataFrame, many: int, least_pages: int) -> DataFrame:
     branch, settled, depth = ["host", "template"], [], 0
     while not active.isEmpty():
         counted = active.groupBy(*branch).agg(F.sum("pages").alias("all_pages"), F.sum("bad").alias("all_bad"))
-        placed = active.join(counted, branch)
+        placed = join_spread(active, counted, branch, "segments")
         mixed = F.col("all_bad").between(1, F.col("all_pages") - 1) & (F.size("segments") >= depth)
         settled.append(placed.where(~mixed).select("host", "segments", "template", F.col("all_bad").alias("bad"), F.col("all_pages").alias("pages")))
 
@@ -71,7 +71,7 @@ def learn_templates(paths: DataFrame, many: int, least_pages: int) -> DataFrame:
         own = (F.col("pages") >= least_pages) & differs_from_rest(F.col("bad"), F.col("pages"), F.col("all_bad"), F.col("all_pages"))
         name = F.when((F.col("different") < many) | (F.col("step") == END) | own, F.col("step")).otherwise(WILDCARD)
         names = steps.join(different, branch).select(*branch, "step", name.alias("name"))
-        moved = open_paths.join(names, [*branch, "step"])
+        moved = join_spread(open_paths, names, [*branch, "step"], "segments")
         active = checkpointed(moved.select("host", "segments", "pages", "bad", F.concat("template", F.array("name")).alias("template")))
         depth += 1
     return reduce(DataFrame.union, settled) if settled else active.select("host", "segments", "template", "bad", "pages")
@@ -96,7 +96,7 @@ def judge_urls(
     )
     counts = [F.count("*").alias("pages"), F.count_if(F.col("ruled") == "block").alias("bad")]
     mixed = parsed.groupBy("host").agg(*counts).where("bad > 0 and bad < pages").select("host")
-    learned = learn_templates(parsed.join(mixed, "host", "left_semi").groupBy("host", "segments").agg(*counts), many, least_pages)
+    learned = learn_templates(join_spread(parsed, mixed, ["host"], "segments").groupBy("host", "segments").agg(*counts), many, least_pages)
     purity = (F.col("bad") + prior_weight * usual_rate) / (F.col("pages") + prior_weight)
     found = learned.select("host", "segments", F.array_join(F.array_remove("template", END), "/").alias("template"), purity.alias("purity"))
     return parsed.join(found, ["host", "segments"], "left").select(
