@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.operators.ranking import numbered_rows
 from churnscope.session import checkpoint_root
 
 RECOMMENDED = "user_id string, rank int, song string"
@@ -25,13 +26,7 @@ def plays_of(events: DataFrame) -> DataFrame:
 
 def numbered(table: DataFrame, key: str, name: str) -> DataFrame:
     """The distinct values of ``key`` with their place in sorted order, from 0, as an int column ``name``."""
-    # The low 33 bits of this id count the rows of a partition, the others name the partition.
-    placed = table.select(key).distinct().sort(key).withColumn("at", F.monotonically_increasing_id()).checkpoint()
-    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy(part.alias("part")).count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    joined = placed.withColumn("part", part).join(F.broadcast(starts), "part")  # one row per partition
-    return joined.select(key, (F.col("start") + row).cast("int").alias(name))
+    return numbered_rows(table.select(key).distinct(), key, name=name).withColumn(name, F.col(name).cast("int"))
 
 
 def best_of_block(songs: pd.DataFrame, users: pd.DataFrame, n: int) -> pd.DataFrame:

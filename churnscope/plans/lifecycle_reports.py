@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import DOWNGRADE_PAGE, ChurnRule
 from churnscope.ml import prepare, store, tuning
 from churnscope.operators import features, lifecycle
+from churnscope.operators.ranking import numbered_rows
 from churnscope.plans.log_reports import CLEANED_EVENTS_SQL
 from churnscope.plans.tables import cleaned_log, feature_export
-from churnscope.session import checkpoint_root, work_folder
+from churnscope.session import work_folder
 from churnscope.sources.schemas import FEATURE_COLUMNS
 
+MOST_PAGES = 500  # pages that can be features of a model
 APRIL_FIRST_MS = 1_775_001_600_000  # 2026-04-01 00:00 UTC
 
 
@@ -131,15 +133,7 @@ def churn_forecast_job(
 
 def ranked_by_risk(scored: DataFrame) -> DataFrame:
     """The users with their rank from 1 by falling ``probability``, then user_id; no task takes all of them."""
-    checkpoint_root(scored.sparkSession)
-    # The low 33 bits of this id count the rows of a partition, the others name the partition.
-    placed = scored.sort(F.desc("probability"), "user_id").withColumn("at", F.monotonically_increasing_id()).checkpoint()
-    placed = placed.withColumn("part", F.shiftright("at", 33))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    row = F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
-    joined = placed.join(F.broadcast(starts), "part")  # one row per partition
-    return joined.select(*scored.columns, (F.col("start") + row + 1).cast("int").alias("rank"))
+    return numbered_rows(scored, F.desc("probability"), "user_id", name="rank").withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 def downgrade_study_job(
@@ -147,12 +141,14 @@ def downgrade_study_job(
 ) -> DataFrame:
     """Learn who visits ``label_page``, with one feature per page that the log holds.
 
-    Pages are compared exactly and ordered by their UTF-8 bytes; ``hidden_pages``
+    A log of more than ``MOST_PAGES`` pages is an error. Pages are compared exactly and ordered by their UTF-8 bytes; ``hidden_pages``
     would give the label away. The model is saved together with its page list.
     """
     clean = cleaned_log(spark, tables_dir)
-    found = clean.where(F.col("page").isNotNull() & ~F.col("page").isin(*hidden_pages)).select("page").distinct()
-    pages = sorted((r.page for r in found.collect()), key=lambda page: page.encode())  # the service's pages, a short list
+    found = clean.where(F.col("page").isNotNull() & ~F.col("page").isin(*hidden_pages)).select("page").distinct().limit(MOST_PAGES + 1)
+    pages = sorted((r.page for r in found.collect()), key=lambda page: page.encode())
+    if len(pages) > MOST_PAGES:
+        raise ValueError(f"the log has more than {MOST_PAGES} different pages, too many for a feature each")
     numbers = ("gender_code", "max_level", "avg_length", "max_length", "min_length", "songs_count", "session_count")
     matrix = features.user_feature_matrix(clean, ChurnRule(cancel_page=label_page), sort=False).select("user_id", F.col("churn").cast("double").alias("label"), *numbers)
     visits = clean.where("page is not null").groupBy("user_id", "page").count().groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("page", "count"))).alias("visits"))
