@@ -103,7 +103,10 @@ def words_of(text: Column) -> Column:
 
 def ngrams(words: Column, size: int) -> Column:
     """Runs of ``size`` words joined by spaces."""
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))), lambda i: F.array_join(F.slice(words, i, size), " "))
+    def runs(own: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(own) - size + 1, F.lit(1))), lambda i: F.array_join(F.slice(own, i, size), " "))
+
+    return F.transform(F.array(words), runs)[0]  # as a lambda's argument the words are worked out once, not for each run
 
 
 def licence_ngrams(text: Column) -> Column:
