@@ -163,3 +163,18 @@ def test_forecast_matrix_matches_sql(spark, sf001):
     matrix = features.forecast_feature_matrix(tables.cleaned_log(spark, sf001), cutoff)
     got = matrix.selectExpr("user_id", "churn", "coalesce(songs_count, 0)", "session_count", "page_next_song").collect()
     assert sorted(map(tuple, got)) == sorted(want) and want
+
+
+def test_churn_study_fits_on_as_few_partitions_as_its_users_fill(spark, sf0001, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(table, *args, **kwargs):
+        raise Seen(table.rdd.getNumPartitions())
+
+    monkeypatch.setattr(jobs.tuning, "fit_family", fit)
+    monkeypatch.setattr(jobs, "USERS_PER_TASK", 15)
+    users = features.user_feature_matrix(tables.cleaned_log(spark, sf0001)).count()
+    with pytest.raises(Seen, match=f"^{users // 15 + 1}$"):
+        jobs.churn_study_job(spark, sf0001)
+    spark.catalog.clearCache()
