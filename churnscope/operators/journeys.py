@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from churnscope.config import DEFAULT_RULE, ChurnRule
 from churnscope.operators.labeling import churned_users, is_churn_event
 from churnscope.operators.lifecycle import CANCELLING_PAGES
-from churnscope.session import written_once
+from churnscope.session import gathered, written_once
 
 MOST_PAGES = 2_000  # of the service; the solution needs a square table of them
 
@@ -21,10 +21,12 @@ MOST_PAGES = 2_000  # of the service; the solution needs a square table of them
 def visits_before_leaving(clean: DataFrame, rule: ChurnRule, hidden: Sequence[str]) -> DataFrame:
     """Cleaned events on a known page but the ``hidden`` ones, of churned users only those before the first cancellation.
 
-    ``churn`` tells the two groups of users apart.
+    ``churn`` tells the two groups of users apart. All visits of a user are in one task, so what follows
+    per user or session needs no further shuffle.
     """
     leavers = churned_users(clean, rule).select("user_id", "first_cancel_ms")
-    visits = clean.where(F.col("page").isNotNull() & ~F.col("page").isin(*hidden)).join(leavers, "user_id", "left")
+    known = clean.where(F.col("page").isNotNull() & ~F.col("page").isin(*hidden))
+    visits = gathered(known, clean.count(), "user_id").join(leavers, "user_id", "left")
     return visits.where("first_cancel_ms is null or ts_ms < first_cancel_ms").withColumn("churn", F.col("first_cancel_ms").isNotNull().cast("int"))
 
 
@@ -87,8 +89,11 @@ def page_steps(clean: DataFrame, rule: ChurnRule = DEFAULT_RULE, hidden: Sequenc
     cancel = churned_users(clean, rule).select("user_id", "first_cancel_ms")
     last = clean.where(is_churn_event(rule)).join(cancel, "user_id").where("ts_ms = first_cancel_ms").select("user_id", "session_id").distinct().withColumn("cancelled", F.lit(True))
     row = F.xxhash64(*clean.columns)
-    visits = visits_before_leaving(clean.withColumn("row", row), rule, hidden).select("user_id", "session_id", "ts_ms", "item_in_session", "page", "row").distinct()
+    visits = visits_before_leaving(clean.withColumn("row", row), rule, hidden).select("user_id", "session_id", "ts_ms", "item_in_session", "page", "row")
     path = Window.partitionBy("user_id", "session_id").orderBy("ts_ms", "item_in_session", "page", "row")
+    # Copies of a row follow each other in its session, so they need no aggregate over all visits.
+    visit = F.struct("ts_ms", "item_in_session", "page", "row")
+    visits = visits.withColumn("previous", F.lag(visit).over(path)).where(~visit.eqNullSafe(F.col("previous"))).drop("previous")
     again = F.row_number().over(Window.partitionBy("user_id", "session_id", "page").orderBy("ts_ms", "item_in_session", "row")) > 1
     visits = visits.withColumn("again", again).withColumn("before", F.lag("page").over(path)).withColumn("after", F.lead("page").over(path))
     ends = visits.join(last, ["user_id", "session_id"], "left").withColumn("cancelled", F.coalesce("cancelled", F.lit(False)) & F.col("after").isNull())

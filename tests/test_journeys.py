@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from itertools import combinations, groupby
 
 import numpy as np
 import pytest
 
+from churnscope import session
 from churnscope.operators import journeys
 from churnscope.plans import journey_reports
+from churnscope.plans.tables import cleaned_log
 from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA
 from tests.compare import assert_same, duckdb_for
 
@@ -75,6 +78,15 @@ def test_removal_matches_a_direct_solution_per_page(spark):
         assert r.remaining_share == pytest.approx(cancel_chance(paths, page) / whole, abs=1e-9)
 
 
+def test_steps_are_counted_in_more_tasks_the_more_events_there_are(spark, sf0001, monkeypatch):
+    clean = cleaned_log(spark, sf0001)
+    want = sorted(map(tuple, journeys.page_steps(clean).collect()), key=str)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    steps = journeys.page_steps(clean)
+    assert f"hashpartitioning(user_id, {clean.count() // 100 + 1})" in re.sub(r"#\d+L?", "", steps._jdf.queryExecution().toString())
+    assert sorted(map(tuple, steps.collect()), key=str) == want
+
+
 def test_logs_without_cancellations(spark):
     names = ACTIVITY_LOG_SCHEMA.fieldNames()
     log = spark.createDataFrame([tuple({"user_id": "a", "session_id": 1, "ts_ms": 5, "page": "Home"}.get(n) for n in names)], ACTIVITY_LOG_SCHEMA)
