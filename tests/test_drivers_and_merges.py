@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from churnscope.ml import drivers
 from churnscope.plans import driver_reports, log_merge, tables
-from churnscope.sources.schemas import FEATURE_COLUMNS
+from churnscope.session import checkpoint_root
+from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA, FEATURE_COLUMNS
 from tests.compare import assert_same, duckdb_for, spark_rows
 
 
@@ -63,3 +64,19 @@ def test_merging_again_or_after_a_stop_adds_nothing_twice(spark, sf0001, scratch
     for name in (tables.ACTIVITY_UPDATE, tables.ACTIVITY_LOG):
         log_merge.merge_delivery(spark, tables.activity_log(spark, sf0001, name), f"{scratch}/other")
     assert spark_rows(log_merge.stored_log(spark, f"{scratch}/other")) == whole
+
+
+def test_merging_keeps_rows_apart_by_the_place_of_nulls_and_stores_no_second_copy(spark, scratch):
+    def row(**given):
+        return tuple(({"user_id": "a", "session_id": 1, "ts_ms": 5} | given).get(name) for name in ACTIVITY_LOG_SCHEMA.fieldNames())
+
+    def checkpoints():
+        return set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+
+    rows = [row(song="x"), row(artist="x"), row(song="x"), row(song=""), row(ts_ms=86_400_005)]
+    before = checkpoints()
+    for some in (rows[:3], rows, rows):
+        log_merge.merge_delivery(spark, spark.createDataFrame(some, ACTIVITY_LOG_SCHEMA), f"{scratch}/log")
+    stored = log_merge.stored_log(spark, f"{scratch}/log").drop("event_date").collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(set(rows), key=str)
+    assert checkpoints() == before
