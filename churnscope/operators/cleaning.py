@@ -70,12 +70,17 @@ def cleaning_audit(log: DataFrame) -> DataFrame:
 def repeated_event_rows(log: DataFrame, columns: tuple[str, ...] = LOG_COLUMNS) -> DataFrame:
     """Rows delivered more than once, with their number of ``copies``.
 
-    Rows are equal when every column is equal, NULL matching NULL. Grouping by
-    the whole row spreads a busy user's rows over many reducers, and partial
-    aggregation already merges copies that land in the same input split.
+    Rows are equal when every column is equal, NULL matching NULL. Hashes that
+    occur once rule out most rows, so that whole rows are grouped, and kept in
+    memory, only where there may be copies. Grouping them by the whole row
+    spreads a busy user's rows over many reducers.
     """
+    hashed = log.withColumn("_hash", F.xxhash64(*columns))
+    often = hashed.groupBy("_hash").count().where(F.col("count") >= 2).select("_hash")
     return (
-        log.groupBy(*columns)
+        # Only the hashes are kept in memory; a sort would take all rows.
+        hashed.join(often.hint("shuffle_hash"), "_hash", "left_semi")
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

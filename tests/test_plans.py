@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from churnscope.operators import cleaning
 from churnscope.plans import log_reports
+from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA, LOG_COLUMNS
 
 
 def plan_text(df) -> str:
@@ -35,3 +37,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(log_reports.churned_users(spark, sf001))
     assert "ReadSchema: struct<user_id:string,session_id:bigint,ts_ms:bigint,page:string,level:string>" in text
     assert "EqualTo(page,Cancellation Confirmation)" in text
+
+
+def test_whole_rows_are_grouped_only_where_there_may_be_copies(spark):
+    rows = [tuple({"user_id": "a", "ts_ms": 5, name: "x"}.get(c) for c in LOG_COLUMNS) for name in ("song", "artist", "song", "page")]
+    found = cleaning.repeated_event_rows(spark.createDataFrame(rows, ACTIVITY_LOG_SCHEMA))
+    assert "LeftSemi" in plan_text(found)
+    assert [(r.song, r.artist, r.copies) for r in found.collect()] == [("x", None, 2)]
