@@ -87,12 +87,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
     """Write ``df`` partitioned by ``partition_col``, replacing earlier output.
 
     A rerun after a failure neither loses nor duplicates rows; until it has
-    finished, the output may be missing, as the earlier one is removed first. Input that arrives roughly in time order
-    gives each task few partition values, so no shuffle is needed before the
-    write; Spark sorts each task's rows by partition value locally.
+    finished, the output may be missing, as the earlier one is removed first. Each task sorts its rows by
+    partition value, so rows are rebalanced first: tasks stay small however large the
+    input files are, and each partition value gets few files, a frequent one several.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .format(fmt)

@@ -12,7 +12,7 @@ from churnscope.config import DOWNGRADE_RULE, FEATURE_PAGES
 from churnscope.ml import store
 from churnscope.operators import features
 from churnscope.plans import jobs, log_reports, tables
-from churnscope.sources.writers import read_csv, write_csv
+from churnscope.sources.writers import read_csv, write_csv, write_partitioned
 from tests.compare import same_rows, spark_rows
 
 
@@ -178,3 +178,10 @@ def test_churn_study_fits_on_as_few_partitions_as_its_users_fill(spark, sf0001,
     with pytest.raises(Seen, match=f"^{users // 15 + 1}$"):
         jobs.churn_study_job(spark, sf0001)
     spark.catalog.clearCache()
+
+
+def test_each_day_gets_few_files_however_the_log_is_split(spark, scratch):
+    log = spark.range(0, 1000, 1, 8).selectExpr("id", "id % 2 as day")
+    write_partitioned(log, f"{scratch}/days", "day")
+    assert [len([f for f in os.listdir(f"{scratch}/days/day={k}") if f.startswith("part-")]) for k in (0, 1)] == [1, 1]
+    assert spark.read.parquet(f"{scratch}/days").count() == 1000
