@@ -24,10 +24,12 @@ def visits_before_leaving(clean: DataFrame, rule: ChurnRule, hidden: Sequence[st
     ``churn`` tells the two groups of users apart. All visits of a user are in one task, so what follows
     per user or session needs no further shuffle.
     """
-    leavers = churned_users(clean, rule).select("user_id", "first_cancel_ms")
-    known = clean.where(F.col("page").isNotNull() & ~F.col("page").isin(*hidden))
-    visits = gathered(known, clean.count(), "user_id").join(leavers, "user_id", "left")
-    return visits.where("first_cancel_ms is null or ts_ms < first_cancel_ms").withColumn("churn", F.col("first_cancel_ms").isNotNull().cast("int"))
+    known = F.col("page").isNotNull() & ~F.col("page").isin(*hidden)
+    first_cancel = F.min(F.when(is_churn_event(rule), F.col("ts_ms"))).over(Window.partitionBy("user_id"))
+    # A join with the churned users could deal the visits out again, in a fixed number of tasks.
+    events = gathered(clean.where(known | is_churn_event(rule)), clean.count(), "user_id").withColumn("first_cancel_ms", first_cancel)
+    visits = events.where(known & F.expr("first_cancel_ms is null or ts_ms < first_cancel_ms"))
+    return visits.withColumn("churn", F.col("first_cancel_ms").isNotNull().cast("int"))
 
 
 def followed_sequences(visits: Iterable[tuple[int, str]], longest: int) -> set[tuple[str, ...]]:
@@ -57,11 +59,10 @@ def pages_before_leaving(
     latest visit, before the cancellation for churned users. ``retained_share`` is NULL if
     nobody was retained. A last session is searched by one task, as a list of its visits.
     """
-    visits = visits_before_leaving(clean, rule, hidden)
-    sessions = visits.groupBy("user_id", "churn", "session_id").agg(F.max("ts_ms").alias("last_ms"))
-    last = sessions.groupBy("user_id", "churn").agg(F.max(F.struct("last_ms", "session_id"))["session_id"].alias("session_id"))
-    paths = visits.select("user_id", "session_id", "ts_ms", "page").distinct().join(last, ["user_id", "session_id"])
-    paths = written_once(paths.groupBy("user_id", "churn").agg(F.array_sort(F.collect_list(F.struct("ts_ms", "page"))).alias("visits")))
+    latest = F.max(F.struct("ts_ms", "session_id")).over(Window.partitionBy("user_id"))["session_id"]
+    visits = visits_before_leaving(clean, rule, hidden).select("user_id", "churn", "session_id", "ts_ms", "page", latest.alias("latest"))
+    paths = visits.where("session_id = latest").groupBy("user_id", "churn")
+    paths = written_once(paths.agg(F.array_sort(F.collect_set(F.struct("ts_ms", "page"))).alias("visits")))
 
     def counted(churn: int, wanted: frozenset | None) -> DataFrame:
         @F.pandas_udf("array<array<string>>")

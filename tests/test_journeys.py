@@ -93,3 +93,13 @@ def test_logs_without_cancellations(spark):
     assert [tuple(r) for r in journeys.page_removal_effect(log).collect()] == [("Home", 1, None)]
     assert journeys.pages_before_leaving(log).count() == 0
     assert journeys.page_removal_effect(log.where("false")).count() == journeys.pages_before_leaving(log.where("false")).count() == 0
+
+
+def test_last_sessions_are_found_in_more_tasks_the_more_events_there_are(spark, sf0001, monkeypatch):
+    clean, plans = cleaned_log(spark, sf0001), []
+    want = sorted(map(str, journeys.pages_before_leaving(clean).collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(journeys, "written_once", lambda df: plans.append(df) or session.written_once(df))
+    assert sorted(map(str, journeys.pages_before_leaving(clean).collect())) == want
+    assert plans[0].rdd.getNumPartitions() == clean.count() // 100 + 1
+    assert "Join" not in plans[0]._jdf.queryExecution().toString()  # it could deal the visits out again
