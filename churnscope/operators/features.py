@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import DEFAULT_RULE, FEATURE_PAGES, ChurnRule
 from churnscope.functions.encoders import gender_code, level_code
 from churnscope.functions.naming import page_column_name, page_column_name_of
 from churnscope.operators.labeling import is_churn_event
+from churnscope.session import gathered
 
 
 def check_page_columns(pages: Sequence[str]) -> list[str]:
@@ -104,13 +105,26 @@ def user_profile(clean: DataFrame, rule: ChurnRule = DEFAULT_RULE) -> DataFrame:
     )
 
 
+def with_first_events(clean: DataFrame) -> DataFrame:
+    """Cleaned events, those of a user in one task, marked where a song (``_new_song``) or session (``_new_session``) is the user's first.
+
+    Counting the marks gives exact distinct counts, also of all events before some time. Several
+    distinct counts in one aggregate would instead keep every pair of user and song in memory.
+    """
+
+    def first(name: str) -> Column:
+        return F.col(name).isNotNull() & (F.row_number().over(Window.partitionBy("user_id", name).orderBy("ts_ms")) == 1)
+
+    return gathered(clean, clean.count(), "user_id").withColumn("_new_song", first("song")).withColumn("_new_session", first("session_id"))
+
+
 def feature_aggregates(
     rule: ChurnRule = DEFAULT_RULE,
     pages: Sequence[str] = FEATURE_PAGES,
     keep: Column | None = None,
     label: Column | None = None,
 ) -> list[Column]:
-    """The aggregate expressions of the matrix, in column order.
+    """The aggregate expressions of the matrix over :func:`with_first_events`, in column order.
 
     ``keep`` restricts the features to the events where it is true (used for
     a cut-off in time); ``label`` replaces the default churn label.
@@ -127,8 +141,8 @@ def feature_aggregates(
         F.avg(kept(F.col("length"))).alias("avg_length"),
         F.max(kept(F.col("length"))).alias("max_length"),
         F.min(kept(F.col("length"))).alias("min_length"),
-        F.nullif(F.count_distinct(kept(F.col("song"))), F.lit(0)).alias("songs_count"),
-        F.count_distinct(kept(F.col("session_id"))).alias("session_count"),
+        F.nullif(F.count_if(kept(F.col("_new_song"))), F.lit(0)).alias("songs_count"),
+        F.count_if(kept(F.col("_new_session"))).alias("session_count"),
         *page_count_columns(pages, keep),
     ]
 
@@ -146,7 +160,7 @@ def user_feature_matrix(
     per vocabulary page. ``sort`` orders by user id as a string, which costs a
     range exchange; leave it off when the consumer does not need order.
     """
-    matrix = clean.groupBy("user_id").agg(*feature_aggregates(rule, pages))
+    matrix = with_first_events(clean).groupBy("user_id").agg(*feature_aggregates(rule, pages))
     return matrix.orderBy("user_id") if sort else matrix
 
 
@@ -189,7 +203,8 @@ def forecast_feature_matrix(
     churn_event = is_churn_event(rule)
     aggs = feature_aggregates(rule, pages, keep=before, label=F.max((churn_event & ~before).cast("int")))
     return (
-        clean.groupBy("user_id")
+        with_first_events(clean)
+        .groupBy("user_id")
         .agg(
             *aggs,
             F.count_if(before).alias("_before"),
@@ -213,11 +228,12 @@ def user_partials(
     before (``with_distinct=False`` leaves them 0 for that).
     """
     distinct = (
-        [F.count_distinct("song").alias("songs_count"), F.count_distinct("session_id").alias("session_count")]
+        [F.count_if("_new_song").alias("songs_count"), F.count_if("_new_session").alias("session_count")]
         if with_distinct
         else [F.lit(0).cast("long").alias("songs_count"), F.lit(0).cast("long").alias("session_count")]
     )
-    return clean.groupBy("user_id").agg(
+    events = with_first_events(clean) if with_distinct else clean
+    return events.groupBy("user_id").agg(
         F.max(is_churn_event(rule).cast("int")).alias("churn"),
         F.min(gender_code(F.col("gender"))).alias("gender_code"),
         F.max(level_code(F.col("level"))).alias("max_level"),

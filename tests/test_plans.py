@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from churnscope.operators import cleaning
-from churnscope.plans import log_reports
+from churnscope import session
+from churnscope.operators import cleaning, features
+from churnscope.plans import log_reports, tables
 from churnscope.sources.schemas import ACTIVITY_LOG_SCHEMA, LOG_COLUMNS
 
 
@@ -44,3 +45,11 @@ def test_whole_rows_are_grouped_only_where_there_may_be_copies(spark):
     found = cleaning.repeated_event_rows(spark.createDataFrame(rows, ACTIVITY_LOG_SCHEMA))
     assert "LeftSemi" in plan_text(found)
     assert [(r.song, r.artist, r.copies) for r in found.collect()] == [("x", None, 2)]
+
+
+def test_distinct_counts_of_the_matrices_do_not_multiply_rows(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    clean = tables.cleaned_log(spark, sf0001)
+    for matrix in (features.user_feature_matrix(clean, sort=False), features.forecast_feature_matrix(clean, 1775001600000)):
+        assert "Expand" not in plan_text(matrix)
+        assert matrix.rdd.getNumPartitions() == clean.count() // 100 + 1
