@@ -13,7 +13,7 @@ from churnscope.operators import features, lifecycle
 from churnscope.operators.ranking import numbered_rows
 from churnscope.plans.log_reports import CLEANED_EVENTS_SQL
 from churnscope.plans.tables import cleaned_log, feature_export
-from churnscope.session import work_folder
+from churnscope.session import work_folder, written_once
 from churnscope.sources.schemas import FEATURE_COLUMNS
 
 MOST_PAGES = 500  # pages that can be features of a model
@@ -119,8 +119,9 @@ def churn_forecast_job(
     Without a cancellation to learn from, or with nothing else, all risks are 0.
     """
     clean = cleaned_log(spark, tables_dir)
-    past = features.forecast_feature_matrix(clean.where(F.col("ts_ms") < cutoff_ms), cutoff_ms - horizon_days * lifecycle.DAY_MS)
-    table = features.forecast_feature_matrix(clean, cutoff_ms)
+    # Fitting and ranking read the matrices several times.
+    past = written_once(features.forecast_feature_matrix(clean.where(F.col("ts_ms") < cutoff_ms), cutoff_ms - horizon_days * lifecycle.DAY_MS))
+    table = written_once(features.forecast_feature_matrix(clean, cutoff_ms))
     if past.select("churn").distinct().count() < 2:
         scored = table.select("user_id", "churn", F.lit(0.0).alias("probability"))
     else:
